@@ -1,0 +1,88 @@
+"""Per-session first-document ledger shared by the streaming jobs.
+
+Every micro-batch appends the sessions it sees for the first time, with
+their first document (smallest ``_id`` within the batch), under
+``<ledger>/batch_id=<n>``.  A session already in the ledger is never
+counted again, so a later copy can never replace its winner.  Each batch's
+entry is written exactly once: a replayed batch finds its committed entry
+(``_SUCCESS``) and reuses it, so replays and restarts give the same state.
+
+Documents must arrive in ``_id`` order across micro-batches, as an insert
+stream delivers them; within a micro-batch order does not matter.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from sessionlake.functions.labels import month_label
+from sessionlake.operators.documents import first_per_session, with_start_date
+from sessionlake.runtime import Files
+from sessionlake.schemas import DOCUMENT_SCHEMA
+
+LEDGER_SCHEMA = StructType(
+    list(DOCUMENT_SCHEMA.fields)
+    + [
+        StructField("start_ts", TimestampNTZType()),
+        StructField("partition_date", DateType()),
+        StructField("partition_month", StringType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+
+class FirstDocumentLedger:
+    """The set of sessions already seen, with the document that counts for each."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.files = Files(spark, self.path)
+
+    def _entry(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def has(self, batch_id: int) -> bool:
+        return self.files.exists(self._entry(batch_id))
+
+    def read(self, upto: int | None = None, only: int | None = None) -> DataFrame:
+        """Ledger rows of committed batches ``<= upto`` (or of batch ``only``)."""
+        committed = [
+            int(d.split("=", 1)[1]) for d in self.files.list_dirs(self.path)
+            if d.startswith("batch_id=")
+        ]
+        if only is not None:
+            committed = [b for b in committed if b == only]
+        elif upto is not None:
+            committed = [b for b in committed if b <= upto]
+        if not committed:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        paths = [self._entry(b) for b in committed]
+        return self.spark.read.schema(LEDGER_SCHEMA).option("basePath", self.path).parquet(*paths)
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record the sessions ``batch`` shows for the first time; returns this batch's entry.
+
+        Keyless documents never enter the ledger.  Dedup within the batch is
+        the first-wins window (limited per key on both sides of the
+        shuffle); the ledger probe is an anti join on the session key.
+        """
+        if not self.has(batch_id):
+            cols = [f.name for f in DOCUMENT_SCHEMA.fields]
+            keyed = batch.select(*cols).where(F.col("session_id").isNotNull())
+            winners = with_start_date(first_per_session(keyed)).withColumn(
+                "partition_month", month_label("partition_date")
+            )
+            seen = self.read(upto=batch_id - 1).select("session_id")
+            fresh = winners.join(seen, "session_id", "left_anti")
+            # Written aside, then moved into place whole: an entry exists only once complete.
+            attempt = f"{self.path}/_attempts/{uuid.uuid4().hex}"
+            fresh.select(*[f.name for f in LEDGER_SCHEMA.fields if f.name != "batch_id"]).write.parquet(attempt)
+            if not self.has(batch_id):
+                self.files.rename(attempt, self._entry(batch_id))
+        return self.read(only=batch_id)
+
