@@ -15,95 +15,107 @@ never converted):
 A missing time of day is midnight.  Anything else, including impossible
 dates (Feb 30, month 13, year 0) and out-of-range clock values, gives NULL.
 
-Everything is a Catalyst expression, so the rule runs inside whole-stage
-codegen.  The common ISO shape is recognised by one regex and handed to the
-built-in NTZ cast; the rarer shapes are assembled with
-``try_make_timestamp_ntz`` from regex groups.
+The rule is one Spark SQL expression.  The cleaned text and its digit and
+letter tokens are bound once through a one-element ``transform`` lambda, so
+each row runs a handful of regex tests instead of re-cleaning the text for
+every part; the shape regex decides how the tokens map to year, month, day
+and clock.  ISO text goes to the built-in NTZ cast.  The expression is built
+once per input column and reused.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # English three-letter month names, January to December.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})$"
-_CLOCK_FRACTION = r"(\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?"
-_CLOCK = r"(\d{1,2}):(\d{2})(?::(\d{2}))?"
+OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
+COMPACT_PATTERN = r"^[0-9]{8}$"
+MONTH_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+YEAR_FIRST_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+MONTH_NAME_PATTERN = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
+
+
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?$"
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2})$"
-MONTH_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: " + _CLOCK + r")?$"
-YEAR_FIRST_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2})(?: " + _CLOCK + r")?$"
-MONTH_NAME_PATTERN = r"^([A-Za-z]{3}) (\d{1,2}) (\d{4})(?: " + _CLOCK_FRACTION + r")?$"
 
+def _cleaned(expr: str) -> str:
+    trimmed = f"regexp_replace({expr}, {_sql_str(r'^\s+|\s+$')}, '')"
+    return f"regexp_replace({trimmed}, {_sql_str(OFFSET_PATTERN)}, '')"
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
 
+def _part(i: int) -> str:
+    return f"try_element_at(p, {i})"
 
-def _without_offset(trimmed: Column) -> Column:
-    return F.regexp_replace(trimmed, _OFFSET, "")
+
+def _assemble(y: str, m: str, d: str, h: str | None, mi: str | None, s: str | None, frac: str | None) -> str:
+    h = f"coalesce(CAST({h} AS INT), 0)" if h else "0"
+    mi = f"coalesce(CAST({mi} AS INT), 0)" if mi else "0"
+    s_txt = f"coalesce({s}, '0')" if s else "'0'"
+    f_txt = f"coalesce({frac}, '0')" if frac else "'0'"
+    sec = f"CAST(concat({s_txt}, '.', {f_txt}) AS DECIMAL(16,6))"
+    return (
+        f"CASE WHEN CAST({y} AS INT) >= 1 AND {h} <= 23 AND {mi} <= 59 AND CAST({s_txt} AS INT) <= 59 "
+        f"THEN try_make_timestamp_ntz(CAST({y} AS INT), CAST({m} AS INT), CAST({d} AS INT), {h}, {mi}, {sec}) END"
+    )
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def _rule_body() -> str:
+    months = "array(" + ", ".join(_sql_str(m) for m in MONTH_ABBREVIATIONS) + ")"
+    month_no = f"nullif(array_position({months}, lower({_part(1)})), 0)"
+    return (
+        "CASE "
+        f"WHEN t RLIKE {_sql_str(ISO_PATTERN)} THEN "
+        "CASE WHEN substr(t, 1, 4) <> '0000' THEN try_cast(t AS TIMESTAMP_NTZ) END "
+        f"WHEN t RLIKE {_sql_str(COMPACT_PATTERN)} THEN "
+        + _assemble("substr(t, 1, 4)", "substr(t, 5, 2)", "substr(t, 7, 2)", None, None, None, None)
+        + f" WHEN t RLIKE {_sql_str(MONTH_FIRST_PATTERN)} THEN "
+        + _assemble(_part(3), _part(1), _part(2), _part(4), _part(5), _part(6), None)
+        + f" WHEN t RLIKE {_sql_str(YEAR_FIRST_PATTERN)} THEN "
+        + _assemble(_part(1), _part(2), _part(3), _part(4), _part(5), _part(6), None)
+        + f" WHEN t RLIKE {_sql_str(MONTH_NAME_PATTERN)} THEN "
+        + _assemble(_part(3), month_no, _part(2), _part(4), _part(5), _part(6), _part(7))
+        + " END"
+    )
 
 
-def _int_or_zero(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
+def _bind(expr: str, body: str, result_type: str) -> str:
+    tokens = f"regexp_extract_all(t, {_sql_str('[0-9]+|[A-Za-z]+')}, 0)"
+    inner = f"transform(array({tokens}), p -> CAST({body} AS {result_type}))[0]"
+    return f"transform(array({_cleaned(expr)}), t -> {inner})[0]"
 
 
-def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column,
-              second: Column, fraction: Column | None = None) -> Column:
-    """Build a TIMESTAMP_NTZ from text parts, NULL when any part is out of range."""
-    y = year.cast("int")
-    h = _int_or_zero(hour)
-    mi = _int_or_zero(minute)
-    s = _int_or_zero(second)
-    frac = F.lit("0") if fraction is None else F.when(fraction == "", F.lit("0")).otherwise(fraction)
-    seconds = F.concat(s.cast("string"), F.lit("."), frac).cast("decimal(16,6)")
-    valid = (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(valid, F.try_make_timestamp_ntz(y, month.cast("int"), day.cast("int"), h, mi, seconds))
+@lru_cache(maxsize=None)
+def parse_time_sql(expr: str) -> str:
+    """The time rule as Spark SQL text, applied to the SQL expression ``expr``."""
+    return _bind(expr, _rule_body(), "TIMESTAMP_NTZ")
 
 
-def _month_number(name: Column) -> Column:
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    pos = F.array_position(months, F.lower(name))
-    return F.when(pos > 0, pos.cast("string"))
+@lru_cache(maxsize=None)
+def _parse_time_column(expr: str) -> Column:
+    return F.expr(parse_time_sql(expr))
 
 
 def parse_time(text: Column | str) -> Column:
-    """Parse time text under the time rule; returns TIMESTAMP_NTZ or NULL."""
-    text = F.col(text) if isinstance(text, str) else text
-    t = _without_offset(_trimmed(text))
-    iso = F.when(F.substring(t, 1, 4) != "0000", t.try_cast("timestamp_ntz"))
-    compact = _assemble(
-        _group(t, COMPACT_PATTERN, 1), _group(t, COMPACT_PATTERN, 2), _group(t, COMPACT_PATTERN, 3),
-        F.lit(""), F.lit(""), F.lit(""),
-    )
-    month_first = _assemble(
-        _group(t, MONTH_FIRST_PATTERN, 3), _group(t, MONTH_FIRST_PATTERN, 1), _group(t, MONTH_FIRST_PATTERN, 2),
-        _group(t, MONTH_FIRST_PATTERN, 4), _group(t, MONTH_FIRST_PATTERN, 5), _group(t, MONTH_FIRST_PATTERN, 6),
-    )
-    year_first = _assemble(
-        _group(t, YEAR_FIRST_PATTERN, 1), _group(t, YEAR_FIRST_PATTERN, 2), _group(t, YEAR_FIRST_PATTERN, 3),
-        _group(t, YEAR_FIRST_PATTERN, 4), _group(t, YEAR_FIRST_PATTERN, 5), _group(t, YEAR_FIRST_PATTERN, 6),
-    )
-    month_name = _assemble(
-        _group(t, MONTH_NAME_PATTERN, 3), _month_number(_group(t, MONTH_NAME_PATTERN, 1)),
-        _group(t, MONTH_NAME_PATTERN, 2), _group(t, MONTH_NAME_PATTERN, 4), _group(t, MONTH_NAME_PATTERN, 5),
-        _group(t, MONTH_NAME_PATTERN, 6), _group(t, MONTH_NAME_PATTERN, 7),
-    )
-    return (
-        F.when(t.rlike(ISO_PATTERN), iso)
-        .when(t.rlike(COMPACT_PATTERN), compact)
-        .when(t.rlike(MONTH_FIRST_PATTERN), month_first)
-        .when(t.rlike(YEAR_FIRST_PATTERN), year_first)
-        .when(t.rlike(MONTH_NAME_PATTERN), month_name)
-    )
+    """Parse time text under the time rule; returns TIMESTAMP_NTZ or NULL.
+
+    ``text`` is a column name or SQL expression; passing a Column whose name
+    is known works as well.
+    """
+    if isinstance(text, Column):
+        text = _column_name(text)
+    return _parse_time_column(text)
+
+
+def _column_name(col: Column) -> str:
+    name = col._jc.toString()
+    return name if name.replace("_", "").isalnum() else f"`{name}`"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -111,6 +123,23 @@ def parse_date(text: Column | str) -> Column:
     return parse_time(text).cast("date")
 
 
+@lru_cache(maxsize=None)
+def _shape_column(expr: str) -> Column:
+    trimmed = f"regexp_replace({expr}, {_sql_str(r'^\s+|\s+$')}, '')"
+    return F.expr(
+        f"CASE WHEN {expr} IS NULL THEN 'null' "
+        f"WHEN {trimmed} = '' THEN 'empty' "
+        f"WHEN ({parse_time_sql(expr)}) IS NULL THEN 'unparsed' "
+        f"WHEN {_cleaned(expr)} RLIKE {_sql_str(ISO_PATTERN)} AND {trimmed} RLIKE {_sql_str(OFFSET_PATTERN)} "
+        "THEN 'iso_offset' "
+        f"WHEN {_cleaned(expr)} RLIKE {_sql_str(ISO_PATTERN)} THEN 'iso' "
+        f"WHEN {_cleaned(expr)} RLIKE {_sql_str(COMPACT_PATTERN)} THEN 'compact' "
+        f"WHEN {_cleaned(expr)} RLIKE {_sql_str(MONTH_FIRST_PATTERN)} "
+        f"OR {_cleaned(expr)} RLIKE {_sql_str(YEAR_FIRST_PATTERN)} THEN 'slash' "
+        "ELSE 'month_name' END"
+    )
+
+
 def time_shape(text: Column | str) -> Column:
     """Name the shape of time text, for format monitoring.
 
@@ -119,20 +148,9 @@ def time_shape(text: Column | str) -> Column:
     ``month_name``; everything else, impossible dates included, is
     ``unparsed``.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    trimmed = _trimmed(text)
-    t = _without_offset(trimmed)
-    parsed = parse_time(text)
-    return (
-        F.when(text.isNull(), F.lit("null"))
-        .when(trimmed == "", F.lit("empty"))
-        .when(parsed.isNull(), F.lit("unparsed"))
-        .when(t.rlike(ISO_PATTERN) & trimmed.rlike(_OFFSET), F.lit("iso_offset"))
-        .when(t.rlike(ISO_PATTERN), F.lit("iso"))
-        .when(t.rlike(COMPACT_PATTERN), F.lit("compact"))
-        .when(t.rlike(MONTH_FIRST_PATTERN) | t.rlike(YEAR_FIRST_PATTERN), F.lit("slash"))
-        .otherwise(F.lit("month_name"))
-    )
+    if isinstance(text, Column):
+        text = _column_name(text)
+    return _shape_column(text)
 
 
 def duration_micros(start: Column, end: Column) -> Column:

@@ -88,12 +88,13 @@ def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool =
     not parse (both lists are bounded by what they report), then the totals.
     Repairs and deletes nothing.
     """
-    if log_details:
+    report = quality_report(replica).first().asDict()
+    if log_details and report["duplicate_keys"]:
         for row in duplicate_keys(replica).toLocalIterator():
             log.warning("repeated key %s in %s: %d rows", row.session_id, row.partition_month, row.rows)
+    if log_details:
         for row in parse_labels(replica).where(~F.col("valid")).toLocalIterator():
             log.warning("label %r does not name a month; placement not checked", row.partition_month)
-    report = quality_report(replica).first().asDict()
     log.info("quality gate: %s", report)
     if fail and not report["passed"]:
         raise QualityGateError(

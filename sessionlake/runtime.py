@@ -35,14 +35,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/sessionlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return the reread frame.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialize ``df`` as Parquet under the shared checkpoint folder and return the reread frame.
 
     Used where a plan would otherwise be recomputed several times or where
-    positions derived from partitioning must stay fixed.
+    values derived from partitioning must stay fixed.  One write job, and the
+    reread is columnar, so later steps only read the columns they use.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Files:
