@@ -364,6 +364,17 @@ def replicate_next_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_replica(spark, path)
 
 
+def replicate_snapshot_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replica left by a daily sequence of runs over the change feed, on a copy of the replica."""
+    from sessionlake.plans.sequence import replay_daily_runs
+
+    root = new_work_dir(spark, "daily-runs")
+    replica_path = f"{root}/replica"
+    import_replica(spark, tables_dir, replica_path)
+    replay_daily_runs(spark, _docs(spark, tables_dir), _changes(spark, tables_dir), replica_path, f"{root}/state")
+    return scan_replica(spark, replica_path)
+
+
 # --- marts ---------------------------------------------------------------------
 
 def _marts_copy(spark, tables_dir, label):
