@@ -68,12 +68,14 @@ def payload(docs: DataFrame, date_col: str = "partition_date") -> Column:
     )
 
 
-def replica_rows(dated: DataFrame) -> DataFrame:
+def replica_rows(dated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Replica-shaped rows for dated, keyed documents (no ``id`` yet).
 
-    Keeps ``_id`` for ordering new rows; ``user_id`` becomes decimal text.
+    Keeps ``_id`` for ordering new rows, plus any ``keep`` columns;
+    ``user_id`` becomes decimal text.
     """
     return dated.select(
+        *keep,
         "_id",
         "session_id",
         "partition_date",
