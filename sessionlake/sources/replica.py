@@ -37,6 +37,14 @@ def scan_replica(spark: SparkSession, path: str, months: list[str] | None = None
     return df.select(*REPLICA_COLUMNS)
 
 
+def existing_months(spark: SparkSession, path: str) -> list[str]:
+    """Month labels that have a folder at ``path`` (a listing, no Spark job)."""
+    from urllib.parse import unquote
+
+    prefix = f"{PARTITION}="
+    return [unquote(d[len(prefix):]) for d in Files(spark, path).list_dirs(path) if d.startswith(prefix)]
+
+
 def list_months(replica: DataFrame) -> DataFrame:
     """Month labels present, with their row counts (answered from file footers)."""
     return replica.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"))
