@@ -10,6 +10,14 @@ from sessionlake.functions.timeparse import parse_time
 from sessionlake.schemas import DOCUMENT_FIELDS
 
 
+def stringify_id(docs: DataFrame) -> DataFrame:
+    """``_id`` as plain text: an extended-JSON ``{"$oid": "..."}`` value is unwrapped."""
+    oid = F.get_json_object(F.col("_id"), "$.$oid")
+    return docs.withColumn(
+        "_id", F.when(F.col("_id").startswith("{") & oid.isNotNull(), oid).otherwise(F.col("_id").cast("string"))
+    )
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row per ``_id``: repeated export lines of a document count once.
 

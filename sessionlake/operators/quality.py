@@ -81,6 +81,12 @@ def quality_report(replica: DataFrame) -> DataFrame:
     )
 
 
+def _log_repeated_keys(rows) -> None:
+    out = logging.getLogger("sessionlake.quality")
+    for row in rows:
+        out.warning("repeated key %s in %s: %d rows", row.session_id, row.partition_month, row.rows)
+
+
 def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool = True) -> dict:
     """Evaluate the gate, log what it found, and raise if it does not pass.
 
@@ -90,10 +96,10 @@ def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool =
     """
     report = quality_report(replica).first().asDict()
     if log_details and report["duplicate_keys"]:
-        for row in duplicate_keys(replica).toLocalIterator():
-            log.warning("repeated key %s in %s: %d rows", row.session_id, row.partition_month, row.rows)
+        # Logged by the executors that hold the keys; the list never passes through the driver.
+        duplicate_keys(replica).foreachPartition(_log_repeated_keys)
     if log_details:
-        for row in parse_labels(replica).where(~F.col("valid")).toLocalIterator():
+        for row in parse_labels(replica).where(~F.col("valid")).collect():
             log.warning("label %r does not name a month; placement not checked", row.partition_month)
     log.info("quality gate: %s", report)
     if fail and not report["passed"]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.operators.documents import stringify_id
 from sessionlake.schemas import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 
 
@@ -38,11 +39,11 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     declared = F.array(*[F.lit(n) for n in DOCUMENT_FIELDS])
     outside = F.map_filter(fields, lambda k, v: ~F.array_contains(declared, k))
     extra = F.when(F.size(outside) > 0, F.to_json(outside))
-    return raw.select(
+    return stringify_id(raw.select(
         *[parsed[n].alias(n) for n in DOCUMENT_FIELDS],
         extra.alias("extra"),
         F.col("_raw"),
-    )
+    ))
 
 
 def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
