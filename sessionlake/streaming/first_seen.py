@@ -1,0 +1,37 @@
+"""Keyed state for the document streams: the first document of each session.
+
+Runs inside Python workers, grouped by ``session_id`` through
+``applyInPandasWithState``.  The state of a key is a single flag: the
+session has been seen.  A key's rows arrive as a sequence of pandas chunks,
+so even a key with a very large share of a micro-batch is scanned chunk by
+chunk, keeping only the smallest ``_id`` so far.  Self-contained and shipped
+to workers by value.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+STATE_DDL = "seen boolean"
+
+
+def first_document(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the smallest-``_id`` row of a session the first time the session appears."""
+    best = None
+    for chunk in chunks:
+        if state.exists or chunk.empty:
+            continue
+        row = chunk.loc[[chunk["_id"].idxmin()]]
+        if best is None or row["_id"].iloc[0] < best["_id"].iloc[0]:
+            best = row
+    if state.exists or best is None:
+        return
+    state.update((True,))
+    yield best
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
