@@ -210,15 +210,21 @@ def replica_month_stats(replica: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_users(replica: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct user texts per date, estimated with HyperLogLog++ (relative std. error ``rsd``).
-
-    Each task keeps one fixed-size sketch per date and only sketches cross
-    the shuffle, so the cost does not grow with the number of users.
+def approx_daily_unique_users(replica: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Distinct user texts per date over all folders, estimated with a Theta sketch.
+
+    Below ``2**lg_nom_entries`` distinct users a date's sketch is exact;
+    above it the relative standard error is about ``1 / sqrt(2**lg_nom_entries)``
+    (0.8% by default).  Each task keeps one bounded sketch per date and only
+    sketches cross the shuffle, so the cost does not grow with the number of
+    users; per-folder sketches could be kept and unioned the same way.
     """
-    return replica.groupBy("partition_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_unique_users")
-    ).withColumnRenamed("partition_date", "summary_date")
+    sketch = F.theta_sketch_agg(F.col("user_id"), lg_nom_entries)
+    return (
+        replica.groupBy("partition_date")
+        .agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_unique_users"))
+        .withColumnRenamed("partition_date", "summary_date")
+    )
 
 
 def invalid_durations(replica: DataFrame) -> DataFrame:

@@ -389,7 +389,52 @@ SELECT doc_id, session_id, user_id, start_time, end_time, pages_visited, device,
 FROM session_doc_changes WHERE op = 'insert'
 """
 
-STAGE_COUNTS_NAME = "stage_counts"
+VALIDATE_SESSION_DOCUMENTS = f"""
+SELECT _id, list_sort(list_filter([
+    CASE WHEN session_id IS NULL OR regexp_full_match(session_id, '\\s*') THEN 'no_session_id' END,
+    CASE WHEN {_time('start_time')} IS NULL THEN 'bad_start' END,
+    CASE WHEN {_time('end_time')} IS NULL THEN 'bad_end' END,
+    CASE WHEN {_time('end_time')} < {_time('start_time')} THEN 'end_before_start' END,
+    CASE WHEN user_id IS NULL THEN 'no_user' END,
+    CASE WHEN device IS NULL OR device = '' THEN 'no_device' END,
+    CASE WHEN pages_visited IS NULL OR len(pages_visited) = 0 THEN 'no_pages' END,
+    CASE WHEN extra IS NOT NULL AND coalesce(try(json_type(extra)), '') <> 'OBJECT' THEN 'bad_extra' END
+  ], lambda x: x IS NOT NULL)) AS problems
+FROM session_docs
+"""
+
+DOCUMENT_FIELD_CENSUS = """
+WITH d AS (SELECT DISTINCT _id, extra FROM session_docs WHERE extra IS NOT NULL),
+o AS (SELECT _id, extra, coalesce(try(json_type(extra)), '') = 'OBJECT' AS is_object FROM d),
+f AS (SELECT _id, unnest(json_keys(extra)) AS field, extra FROM o WHERE is_object),
+t AS (SELECT _id, field, CASE json_type(extra, '$."' || replace(field, '"', '\\"') || '"')
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string' ELSE 'number' END AS jtype FROM f)
+SELECT field, count(DISTINCT _id) AS documents, list_sort(list(DISTINCT jtype)) AS value_types FROM t GROUP BY field
+UNION ALL
+SELECT '<not_object>', count(DISTINCT _id), CAST([] AS VARCHAR[]) FROM o WHERE NOT is_object HAVING count(*) > 0
+"""
+
+EXTRACT_PAYLOAD_FIELDS = """
+SELECT id, partition_month, session_id,
+       json_extract_string(data, '$.user_id') AS user_id, json_extract_string(data, '$.start_time') AS start_time,
+       json_extract_string(data, '$.end_time') AS end_time, json_extract_string(data, '$.device') AS device
+FROM session_replica
+"""
+
+REPLICA_PAYLOAD_CONSISTENCY = """
+WITH e AS (SELECT id, partition_month, session_id, user_id, start_time, end_time, device,
+       json_extract_string(data, '$.session_id') AS p_session_id, json_extract_string(data, '$.user_id') AS p_user_id,
+       json_extract_string(data, '$.start_time') AS p_start_time, json_extract_string(data, '$.end_time') AS p_end_time,
+       json_extract_string(data, '$.device') AS p_device FROM session_replica),
+m AS (SELECT id, partition_month, session_id, list_filter([
+       CASE WHEN device IS DISTINCT FROM p_device THEN 'device' END,
+       CASE WHEN end_time IS DISTINCT FROM p_end_time THEN 'end_time' END,
+       CASE WHEN session_id IS DISTINCT FROM p_session_id THEN 'session_id' END,
+       CASE WHEN start_time IS DISTINCT FROM p_start_time THEN 'start_time' END,
+       CASE WHEN user_id IS DISTINCT FROM p_user_id THEN 'user_id' END], lambda x: x IS NOT NULL) AS mismatched FROM e)
+SELECT * FROM m WHERE len(mismatched) > 0
+"""
 
 # Query name -> reference SQL.
 QUERIES = {
@@ -437,4 +482,8 @@ QUERIES = {
     "refresh_daily_summary": REFRESH_DAILY_SUMMARY,
     "refresh_device_usage": REFRESH_DEVICE_USAGE,
     "append_session_documents": APPEND_SESSION_DOCUMENTS,
+    "validate_session_documents": VALIDATE_SESSION_DOCUMENTS,
+    "document_field_census": DOCUMENT_FIELD_CENSUS,
+    "extract_payload_fields": EXTRACT_PAYLOAD_FIELDS,
+    "replica_payload_consistency": REPLICA_PAYLOAD_CONSISTENCY,
 }

@@ -25,14 +25,11 @@ def load(tables_dir: str):
         f"SELECT id, session_id, partition_date, data, user_id, start_time, end_time, device, partition_month "
         f"FROM '{tables_dir}/session_replica.parquet'"
     ).fetchall()
-    texts = {d[3] for d in docs} | {c[6] for c in changes}
-    dates = {}
-    for t in texts:
-        if t is None:
-            dates[t] = None
-            continue
-        esc = t.replace("'", "''")
-        dates[t] = con.sql(f"SELECT CAST({_time('x')} AS DATE) FROM (SELECT '{esc}' AS x)").fetchall()[0][0]
+    texts = sorted(({d[3] for d in docs} | {c[6] for c in changes}) - {None})
+    con.execute("CREATE TABLE texts (x VARCHAR)")
+    con.executemany("INSERT INTO texts VALUES (?)", [(t,) for t in texts])
+    dates = dict(con.sql(f"SELECT x, CAST({_time('x')} AS DATE) FROM texts").fetchall())
+    dates[None] = None
     return (
         [dict(zip(DOC_FIELDS, d)) for d in docs],
         [dict(zip(cols, c)) for c in changes],
