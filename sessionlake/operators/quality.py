@@ -81,13 +81,24 @@ def quality_report(replica: DataFrame) -> DataFrame:
     )
 
 
+def _label_is_month(label: str | None) -> bool:
+    """The label rule of :func:`label_parts`, for labels already on the driver (folder names)."""
+    import re
+
+    if label is None:
+        return False
+    pieces = re.split("[-_]", label)
+    return len(pieces) >= 2 and all(re.fullmatch(r"[+-]?\d+", p) for p in pieces[-2:])
+
+
 def _log_repeated_keys(rows) -> None:
     out = logging.getLogger("sessionlake.quality")
     for row in rows:
         out.warning("repeated key %s in %s: %d rows", row.session_id, row.partition_month, row.rows)
 
 
-def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool = True) -> dict:
+def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool = True,
+                     labels: list[str] | None = None) -> dict:
     """Evaluate the gate, log what it found, and raise if it does not pass.
 
     Logs each repeated key with its month and count and each label that does
@@ -99,8 +110,11 @@ def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool =
         # Logged by the executors that hold the keys; the list never passes through the driver.
         duplicate_keys(replica).foreachPartition(_log_repeated_keys)
     if log_details:
-        for row in parse_labels(replica).where(~F.col("valid")).collect():
-            log.warning("label %r does not name a month; placement not checked", row.partition_month)
+        if labels is None:
+            labels = [r.partition_month for r in replica.select("partition_month").distinct().collect()]
+        for label in labels:
+            if not _label_is_month(label):
+                log.warning("label %r does not name a month; placement not checked", label)
     log.info("quality gate: %s", report)
     if fail and not report["passed"]:
         raise QualityGateError(
