@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.functions.labels import label_parts
+from sessionlake.operators.keylog import log_repeated_keys
 
 log = logging.getLogger("sessionlake")
 
@@ -91,12 +92,6 @@ def _label_is_month(label: str | None) -> bool:
     return len(pieces) >= 2 and all(re.fullmatch(r"[+-]?\d+", p) for p in pieces[-2:])
 
 
-def _log_repeated_keys(rows) -> None:
-    out = logging.getLogger("sessionlake.quality")
-    for row in rows:
-        out.warning("repeated key %s in %s: %d rows", row.session_id, row.partition_month, row.rows)
-
-
 def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool = True,
                      labels: list[str] | None = None) -> dict:
     """Evaluate the gate, log what it found, and raise if it does not pass.
@@ -108,7 +103,7 @@ def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool =
     report = quality_report(replica).first().asDict()
     if log_details and report["duplicate_keys"]:
         # Logged by the executors that hold the keys; the list never passes through the driver.
-        duplicate_keys(replica).foreachPartition(_log_repeated_keys)
+        duplicate_keys(replica).foreachPartition(log_repeated_keys)
     if log_details:
         if labels is None:
             labels = [r.partition_month for r in replica.select("partition_month").distinct().collect()]
