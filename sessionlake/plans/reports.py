@@ -15,7 +15,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlake.functions.timeparse import parse_time
 from sessionlake.operators import changes as ch
 from sessionlake.operators import diagnostics as dg
 from sessionlake.operators import marts as mt
@@ -413,5 +412,3 @@ def daily_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     replicate(spark, docs, replica_path, strict=False, fail_on_gate=False)
     return touched_dates_summary(spark, replica_path, marts_path, touched)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]
