@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sessionlake.operators.changes import apply_document_changes
 from sessionlake.plans.replication import load_batch, merge_batch, prepared_winners, replicate
-from sessionlake.runtime import Files
+from sessionlake.runtime import Files, scratch
 
 log = logging.getLogger("sessionlake")
 
@@ -69,10 +69,11 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
         label = f"run-{day.isoformat()}"
         if finished(label):
             continue
-        collection = apply_document_changes(docs, _before(changes, day))
-        scope = affected_sessions(docs, changes, day)
-        winners = prepared_winners(collection.join(scope, "session_id", "left_semi"))
-        inserted, written = merge_batch(spark, load_batch(winners), replica_path)
+        with scratch(spark):
+            collection = apply_document_changes(docs, _before(changes, day))
+            scope = affected_sessions(docs, changes, day)
+            winners = prepared_winners(collection.join(scope, "session_id", "left_semi"))
+            inserted, written = merge_batch(spark, load_batch(winners), replica_path)
         mark(label)
         performed.append(label)
         log.info("daily run %s: %d new rows, months rewritten %s", label, inserted, written)

@@ -9,7 +9,9 @@ works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,16 +37,48 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/sessionlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def scratch(spark: SparkSession):
+    """Delete, on exit, the stages :func:`cut_lineage` wrote inside this block.
+
+    Jobs wrap their work in it so intermediate tables do not pile up under
+    the checkpoint folder; only folders created in this block are removed.
+    Frames read from those stages must not be used after the block.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append([])
+    try:
+        yield
+    finally:
+        made = stack.pop()
+        files = None
+        for path in made:
+            try:
+                files = files or Files(spark, path)
+                files.delete(path)
+            except Exception as exc:
+                log.warning("could not remove stage %s: %s", path, exc)
+
+
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialize ``df`` as Parquet under the shared checkpoint folder and return the reread frame.
 
     Used where a plan would otherwise be recomputed several times or where
     values derived from partitioning must stay fixed.  One write job, and the
     reread is columnar, so later steps only read the columns they use.
+    Inside a :func:`scratch` block the stage is removed when the block ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
     df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -160,3 +160,16 @@ def test_number_within_matches_row_number(spark):
         for n, k in enumerate(sorted(k for gg, k in rows if gg == g), start=1):
             expected[(g, k)] = n
     assert got == expected
+
+
+def test_replication_removes_its_stages(spark):
+    from sessionlake.runtime import checkpoint_dir
+
+    base = f"{checkpoint_dir(spark).rstrip('/')}/sessionlake"
+    files = Files(spark, base)
+    path = new_work_dir(spark, "t") + "/replica"
+    before = set(files.list_dirs(base))
+    replicate(spark, docs(spark, [("01", "a", "2025-01-05"), ("02", "b", "2025-02-06")]), path, strict=False)
+    replicate(spark, docs(spark, [("01", "a", "2025-01-07"), ("03", "c", "2025-02-07")]), path, strict=False)
+    created = set(files.list_dirs(base)) - before
+    assert created == {path.rstrip("/").rsplit("/", 2)[-2]}
