@@ -241,3 +241,27 @@ def invalid_durations(replica: DataFrame) -> DataFrame:
     return replica.select("id", "partition_month", "session_id", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# Duration buckets of the length histogram: label and upper bound in minutes (exclusive), in order.
+LENGTH_BUCKETS = [("0-1m", 1), ("1-5m", 5), ("5-15m", 15), ("15-30m", 30), ("30-60m", 60), ("60-120m", 120)]
+
+
+def session_length_histogram(replica: DataFrame) -> DataFrame:
+    """Rows per calendar month of the session date and duration bucket.
+
+    Buckets: ``negative``, then the minute ranges of :data:`LENGTH_BUCKETS`
+    (lower bound inclusive), ``120m+``, and ``unknown`` when either time does
+    not parse.  Shows truncated and runaway sessions month by month.
+    """
+    micros = F.col("_micros")
+    bucket = F.when(micros.isNull(), F.lit("unknown")).when(micros < 0, F.lit("negative"))
+    for label, upper in LENGTH_BUCKETS:
+        bucket = bucket.when(micros < F.lit(upper * 60 * MICROS_PER_SECOND), F.lit(label))
+    bucket = bucket.otherwise(F.lit("120m+"))
+    return (
+        replica.withColumn("_micros", duration_micros_col())
+        .select(month_label("partition_date").alias("month"), bucket.alias("bucket"))
+        .groupBy("month", "bucket")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )

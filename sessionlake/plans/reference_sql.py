@@ -436,6 +436,16 @@ m AS (SELECT id, partition_month, session_id, list_filter([
 SELECT * FROM m WHERE len(mismatched) > 0
 """
 
+SESSION_LENGTH_HISTOGRAM = f"""
+WITH t AS (SELECT strftime(partition_date, '%Y-%m') AS month, {_micros('start_time', 'end_time')} AS m
+           FROM session_replica)
+SELECT month, CASE WHEN m IS NULL THEN 'unknown' WHEN m < 0 THEN 'negative' WHEN m < 60000000 THEN '0-1m'
+                   WHEN m < 300000000 THEN '1-5m' WHEN m < 900000000 THEN '5-15m' WHEN m < 1800000000 THEN '15-30m'
+                   WHEN m < 3600000000 THEN '30-60m' WHEN m < 7200000000 THEN '60-120m' ELSE '120m+' END AS bucket,
+       count(*) AS sessions
+FROM t GROUP BY 1, 2
+"""
+
 # Query name -> reference SQL.
 QUERIES = {
     "derive_partition_dates": DERIVE_PARTITION_DATES,
@@ -486,4 +496,5 @@ QUERIES = {
     "document_field_census": DOCUMENT_FIELD_CENSUS,
     "extract_payload_fields": EXTRACT_PAYLOAD_FIELDS,
     "replica_payload_consistency": REPLICA_PAYLOAD_CONSISTENCY,
+    "session_length_histogram": SESSION_LENGTH_HISTOGRAM,
 }

@@ -264,6 +264,11 @@ def top_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.top_user_agents(_replica(spark, tables_dir), 20)
 
 
+def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replica rows per month and session-length bucket."""
+    return mt.session_length_histogram(_replica(spark, tables_dir))
+
+
 def replica_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month label: rows, sessions, users, date range, highest id."""
     return mt.replica_month_stats(_replica(spark, tables_dir))
