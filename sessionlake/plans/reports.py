@@ -22,14 +22,14 @@ from sessionlake.operators.documents import distinct_documents, first_per_sessio
 from sessionlake.operators.merge import KEYS, new_rows_with_ids
 from sessionlake.operators.payload import extract_payload_fields as _extract_fields
 from sessionlake.operators.payload import payload_mismatches
-from sessionlake.operators.quality import duplicate_keys, misplaced_rows, parse_labels, quality_report
+from sessionlake.operators.quality import duplicate_keys, misplaced_rows, parse_labels, run_quality_gate
 from sessionlake.operators.reconcile import reconcile, stale_replica_rows
 from sessionlake.plans.marts import DAILY, DEVICES, refresh_daily_summary as _refresh_daily
 from sessionlake.plans.marts import refresh_device_usage as _refresh_devices
 from sessionlake.plans.marts import touched_dates_summary
 from sessionlake.plans.replication import load_batch, replicate, report_frame
 from sessionlake.runtime import cut_lineage, new_work_dir
-from sessionlake.schemas import DOCUMENT_SCHEMA
+from sessionlake.schemas import DOCUMENT_SCHEMA, QUALITY_REPORT_SCHEMA
 from sessionlake.sources.documents import append_documents, scan_documents
 from sessionlake.sources.marts import replace_mart
 from sessionlake.sources.replica import list_months, scan_replica, write_months
@@ -300,8 +300,16 @@ def misplaced_replica_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replica_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gate's one-row report (the scheduled job raises when it does not pass)."""
-    return quality_report(_replica(spark, tables_dir))
+    """The gate's one-row report, after logging each repeated key and each label that is not a month.
+
+    The scheduled replication job raises when the gate does not pass; this
+    report returns the row instead.
+    """
+    replica = _replica(spark, tables_dir)
+    report = run_quality_gate(replica, fail=False)
+    return spark.createDataFrame(
+        [(report["duplicate_keys"], report["misplaced_rows"], report["passed"])], QUALITY_REPORT_SCHEMA
+    )
 
 
 def stale_replica_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
