@@ -10,8 +10,10 @@ A full replication re-merges every winner, but a winner that did not change
 since the previous run merges to the same row.  So after run 0 each run only
 merges the winners of the sessions its day's changes can affect: the
 sessions the changed documents belonged to before the day and after it.
-That gives the same replica as a full run at the cost of the changed part.
-A day without changes is skipped for the same reason.
+The collection is rebuilt for the documents of those sessions only (semi
+joins on small key sets ahead of the change application), which gives the
+same replica as a full run at the cost of the changed part.  A day without
+changes is skipped for the same reason.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sessionlake.operators.changes import apply_document_changes
 from sessionlake.plans.replication import load_batch, merge_batch, prepared_winners, replicate
-from sessionlake.runtime import Files, scratch
+from sessionlake.runtime import Files, cut_lineage, scratch
 
 log = logging.getLogger("sessionlake")
 
@@ -70,8 +72,19 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
         if finished(label):
             continue
         with scratch(spark):
-            collection = apply_document_changes(docs, _before(changes, day))
-            scope = affected_sessions(docs, changes, day)
+            scope = cut_lineage(affected_sessions(docs, changes, day), "affected")
+            upto = _before(changes, day)
+            # Only documents that some version up to this day placed in an affected session can be there now.
+            ids = (
+                docs.select("_id", "session_id")
+                .unionByName(upto.select(F.col("doc_id").alias("_id"), "session_id"))
+                .join(scope, "session_id", "left_semi")
+                .select("_id").distinct()
+            )
+            collection = apply_document_changes(
+                docs.join(ids, "_id", "left_semi"),
+                upto.join(ids.withColumnRenamed("_id", "doc_id"), "doc_id", "left_semi"),
+            )
             winners = prepared_winners(collection.join(scope, "session_id", "left_semi"))
             inserted, written = merge_batch(spark, load_batch(winners), replica_path)
         mark(label)
