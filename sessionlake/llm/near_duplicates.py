@@ -9,7 +9,6 @@ and the full distance decides.
 
 from __future__ import annotations
 
-import sys
 from itertools import combinations
 
 import numpy as np
