@@ -18,7 +18,7 @@ from sessionlake.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source that one window task puts in order, on average.
-RUN_ROWS = 50_000
+RUN_ROWS = 2_000
 #: Schedules given to the sources in turn; their areas are 3, 1 and 2.
 CURRICULUM = (((0.0, 4.0), (1.0, 2.0)), ((0.0, 0.5), (0.5, 1.0), (1.0, 1.5)), ((0.0, 2.0), (1.0, 2.0)))
 
