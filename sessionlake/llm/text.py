@@ -113,3 +113,11 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         h = mix(h * np.uint64(0x9DDFEA08EB382D69) + words[k:k + m])
     return h
+
+
+_MARKS = bytes(c if c > 127 or chr(c).isalnum() else 0x20 for c in range(256))
+
+
+def plain_words(texts: list[bytes]) -> Words:
+    """Words in lower case without ASCII punctuation, which separates them like white space."""
+    return Words([t.decode().lower().encode().translate(_MARKS) for t in texts])
