@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sessionlake.llm import simhash, text
 from sessionlake.llm.components import components
-from sessionlake.runtime import cut_lineage
+from sessionlake.runtime import cut_lineage, scratch
 from sessionlake.sources.tables import read_table
 
 #: First bit and length of each segment.
@@ -121,12 +121,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     link like any other; rows with a null id join a group only through their
     text, and have a null group if no other row has their fingerprint.
     """
-    prints = cut_lineage(fingerprint_documents(docs, id_column, text_column, shingle_words), "fingerprints")
-    nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    labels = components(link_fingerprints(nodes.where("node IS NOT NULL"), max_bits, crowded))
-    groups = nodes.join(labels, "node", "left") \
-        .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    with scratch(docs.sparkSession):
+        prints = cut_lineage(fingerprint_documents(docs, id_column, text_column, shingle_words), "fingerprints")
+        nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
+        labels = components(link_fingerprints(nodes.where("node IS NOT NULL"), max_bits, crowded))
+        groups = nodes.join(labels, "node", "left") \
+            .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+        found = prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        return cut_lineage(found, "near-duplicates", keep=True)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlake.llm import prefix_forest
-from sessionlake.runtime import cut_lineage
+from sessionlake.runtime import cut_lineage, scratch
 from sessionlake.sources.tables import read_table
 
 #: Trees of a forest, and entries that a query looks at in all of them together, by the rows of the forest.
@@ -49,7 +49,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
         return cut_lineage(df.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
                            .where(F.col("id").isNotNull() & _usable(F.col("vector"))), "vectors")
 
-    index, asked = numbered(vectors), numbered(queries)
+    with scratch(vectors.sparkSession):
+        best = _search(numbered(vectors), numbered(queries), k, trees, looked_at)
+        return cut_lineage(best, "neighbours", keep=True)
+
+
+def _search(index: DataFrame, asked: DataFrame, k: int, trees: int, looked_at: float) -> DataFrame:
+    """Put each block of queries to a forest of each block of vectors, and keep the best of all."""
     index_blocks = max(1, round(index.count() / INDEX_ROWS))
     query_blocks = max(1, round(asked.count() / QUERY_ROWS))
 

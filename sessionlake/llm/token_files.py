@@ -41,6 +41,11 @@ def open_sequences(path: str) -> pa.Table:
         return ipc.open_stream(source).read_all()
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system of a folder given as a path or URI, and the folder's path there."""
+    return (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
+
+
 def _writer(definition: str, folder: str, end_id: int, length: int, rows: int):
     """Function for ``mapInArrow`` that encodes sorted documents into one file and reports on it."""
     passes, get_encoder = text.text_passes, encode.encoder
@@ -51,8 +56,7 @@ def _writer(definition: str, folder: str, end_id: int, length: int, rows: int):
         schema = begins = None
         task = TaskContext.get()
         name = f"part-{task.partitionId():06d}.arrow"
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
-            else (fs.LocalFileSystem(), folder)
+        store, root = _store(folder)
         attempt = f"{root}/_{name}.{task.taskAttemptId()}"
         sink = writer = None
         waiting, held, written, documents = [], 0, 0, 0
@@ -137,8 +141,7 @@ def read_token_files(files: DataFrame, folder: str, id_type: str = "bigint") ->
     placed = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
 
     def run(batches):
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
-            else (fs.LocalFileSystem(), folder)
+        store, root = _store(folder)
         for batch in batches:
             for name, offset in zip(*(c.to_pylist() for c in batch.columns)):
                 with store.open_input_file(f"{root}/{name}") as source:
