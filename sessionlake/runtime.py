@@ -65,19 +65,22 @@ def scratch(spark: SparkSession):
                 log.warning("could not remove stage %s: %s", path, exc)
 
 
-def cut_lineage(df: DataFrame, label: str = "stage", keep: bool = False) -> DataFrame:
+def cut_lineage(df: DataFrame, label: str = "stage", keep: bool = False, outer: bool = False) -> DataFrame:
     """Materialize ``df`` as Parquet under the shared checkpoint folder and return the reread frame.
 
     Used where a plan would otherwise be recomputed several times or where
     values derived from partitioning must stay fixed.  One write job, and the
     reread is columnar, so later steps only read the columns they use.
     Inside a :func:`scratch` block the stage is removed when the block ends,
-    unless ``keep`` is set because the caller reads it later.
+    unless ``keep`` is set because the caller reads it later; with ``outer``
+    it is removed when the enclosing block ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     stack = getattr(_scopes, "stack", None)
+    if outer:
+        stack = stack[:-1] if stack else stack
     if stack and not keep:
         stack[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
