@@ -23,7 +23,7 @@ from sessionlake.sources.tables import read_table
 
 BACKOFF = 0.4
 #: Text whose pairs a task counts before it passes them on.
-COUNT_BYTES = 8_000_000
+COUNT_BYTES = 4_000_000
 #: Spark's setting that drops shuffle files as soon as the query that wrote them ends.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -76,6 +76,20 @@ def _word(pair: Column) -> Column:
     return pair.bitwiseAND(0xFFFFFFFF)
 
 
+def _weights(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each word scores with backoff, and what each known pair adds to that; the pair counts are dropped again."""
+    with scratch(docs.sparkSession):
+        counts = cut_lineage(_counted(docs), "pairs")
+        words = cut_lineage(counts.groupBy(_word(F.col("pair")).alias("key")).agg(F.sum("n").alias("c")), "words")
+        total = words.agg(F.sum("c")).first()[0] or 1
+        alone = words.select("key", F.log(BACKOFF * F.col("c") / total).alias("weight"))
+        firsts = counts.groupBy(F.shiftrightunsigned("pair", 32).alias("first")).agg(F.sum("n").alias("c"))
+        known = counts.where("n > 1").withColumns({"first": F.shiftrightunsigned("pair", 32), "key": _word(F.col("pair"))})
+        gain = known.join(firsts, "first").join(alone, "key") \
+            .select(F.col("pair").alias("key"), (F.log(F.col("n") / F.col("c")) - F.col("weight")).alias("weight"))
+        return cut_lineage(alone, "word-weights", outer=True), cut_lineage(gain, "pair-weights", outer=True)
+
+
 def _summed(grams: DataFrame, weights: DataFrame, name: str) -> DataFrame:
     found = grams.join(weights.hint("shuffle_hash"), "key").groupBy("doc_id") \
         .agg(F.sum("weight").alias(name), F.count("*").alias(f"{name}_n"))
@@ -96,15 +110,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark.conf.set(_CLEANUP, "true")
     try:
         with scratch(spark):
-            counts = cut_lineage(_counted(chosen), "pairs")
-            words = cut_lineage(counts.groupBy(_word(F.col("pair")).alias("key")).agg(F.sum("n").alias("c")), "words")
-            total = words.agg(F.sum("c")).first()[0] or 1
-            alone = words.select("key", F.log(BACKOFF * F.col("c") / total).alias("weight"))
-            firsts = counts.groupBy(F.shiftrightunsigned("pair", 32).alias("first")).agg(F.sum("n").alias("c"))
-            known = counts.where("n > 1").withColumns({"first": F.shiftrightunsigned("pair", 32), "key": _word(F.col("pair"))})
-            gain = known.join(firsts, "first").join(alone, "key") \
-                .select(F.col("pair").alias("key"), (F.log(F.col("n") / F.col("c")) - F.col("weight")).alias("weight"))
-            gain = cut_lineage(gain, "pair-weights")
+            alone, gain = _weights(chosen)
             single = _summed(_exploded(chosen, True), alone, "words_score")
             double = _summed(_exploded(chosen, False), gain, "pairs_score")
             score = (F.col("words_score") + F.coalesce("pairs_score", F.lit(0.0))) / F.col("words_score_n")
