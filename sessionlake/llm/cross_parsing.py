@@ -84,6 +84,17 @@ class LanguageModel:
         self.tables = [suffix_automaton(c, self.codes.count) for c in sample_codes]
         self.phrase_bits = np.array([np.log2(max(len(c), 2)) for c in sample_codes])
 
+    def parts(self) -> dict:
+        """The model as plain values, to send to tasks."""
+        return vars(self) | {"codes": vars(self.codes)}
+
+    @classmethod
+    def from_parts(cls, parts: dict) -> LanguageModel:
+        model, model_codes = cls.__new__(cls), LetterCodes.__new__(LetterCodes)
+        vars(model_codes).update(parts["codes"])
+        vars(model).update(parts | {"codes": model_codes})
+        return model
+
     def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits of each text's phrases in each language, and the number of letters and gaps in each text."""
         codes, begins = self.codes.encode(texts)

@@ -8,8 +8,8 @@ from types import ModuleType
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids a Python worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_500_000
+#: Words whose ids a Python worker remembers.  When half of them are new, the older half goes, so common words stay.
+REMEMBERED_WORDS = 500_000
 
 _PROBES = ["A", "the", "Zyxwvut", "unbelievableness", "QqQ"]
 
@@ -31,6 +31,7 @@ class WordEncoder:
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._direct = all(self._whole(w) == self._model(w) for w in _PROBES)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -52,11 +53,13 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as bytes of ``dtype``."""
         split = [t.split() for t in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        if len(self._known) > REMEMBERED_WORDS // 2:
+            self._older, self._known = self._known, {}
         new = set().union(*split)
         new.difference_update(self._known)
-        self._learn(new)
+        again = {w: self._older[w] for w in new if w in self._older}
+        self._known.update(again)
+        self._learn(new.difference(again))
         get = self._known.__getitem__
         return [b"".join(map(get, words)) for words in split]
 

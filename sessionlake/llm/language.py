@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +53,11 @@ def identify_languages(docs: DataFrame, model: cross_parsing.LanguageModel, id_c
     0; of equally good languages the first by name wins, with score 0.
     """
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
-    passes = text.text_passes
+    shared = docs.sparkSession.sparkContext.broadcast(model.parts())
+    passes, restore = text.text_passes, cross_parsing.LanguageModel.from_parts
 
     def run(batches):
-        languages = pickle.loads(shared.value)
+        languages = restore(shared.value)
         for batch, texts in passes(batches):
             names, scores = languages.predict([t.decode() for t in texts])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names), pa.array(scores)],
