@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlake.functions.labels import month_label, object_id_time
 from sessionlake.functions.timeparse import parse_time, time_shape
-from sessionlake.operators.documents import distinct_documents, first_per_session, with_start_date
+from sessionlake.operators.documents import distinct_documents, first_per_session, is_json_object, with_start_date
 
 
 def _blank(c):
@@ -93,7 +93,7 @@ def document_problems(docs: DataFrame) -> DataFrame:
         "no_user": F.col("user_id").isNull(),
         "no_device": F.col("device").isNull() | (F.col("device") == ""),
         "no_pages": F.col("pages_visited").isNull() | (F.size("pages_visited") == 0),
-        "bad_extra": F.col("extra").isNotNull() & F.json_object_keys(F.col("extra")).isNull(),
+        "bad_extra": F.col("extra").isNotNull() & ~is_json_object(F.col("extra")),
     }
     flags = F.array(*[F.when(checks[c], F.lit(c)) for c in PROBLEM_CODES])
     return docs.select("_id", F.filter(flags, lambda x: x.isNotNull()).alias("problems"))
@@ -130,7 +130,7 @@ def _json_type(variant_schema):
 def document_field_census(docs: DataFrame) -> DataFrame:
     """Fields documents carry outside the schema, how many documents have each, their JSON types."""
     d = distinct_documents(docs).where(F.col("extra").isNotNull()).select("_id", "extra")
-    keys = F.json_object_keys(F.col("extra"))
+    keys = F.when(is_json_object(F.col("extra")), F.json_object_keys(F.col("extra")))
     values = F.expr("try_cast(try_parse_json(extra) as map<string, variant>)")
     objects = (
         d.where(keys.isNotNull())

@@ -47,6 +47,18 @@ def with_start_date(docs: DataFrame, col: str = "start_time") -> DataFrame:
     return docs.withColumn("start_ts", ts).withColumn("partition_date", F.col("start_ts").cast("date"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, by a strict parse.
+
+    The parser ignores what follows a complete value, so the text is tried
+    inside an array and inside an object: nothing can follow it in both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    is_object = F.schema_of_variant(F.get(listed, F.lit(0))).startswith("OBJECT")
+    return F.coalesce((F.size(listed) == 1) & is_object & named.isNotNull(), F.lit(False))
+
+
 def payload(docs: DataFrame, date_col: str = "partition_date") -> Column:
     """JSON object text of a document, the payload the replica stores.
 
@@ -62,7 +74,7 @@ def payload(docs: DataFrame, date_col: str = "partition_date") -> Column:
     names = DOCUMENT_FIELDS + ["partition_date"]
     declared = F.array(*[F.lit(n) for n in names])
     extra = F.col("extra")
-    keys = F.json_object_keys(extra)
+    keys = F.when(is_json_object(extra), F.json_object_keys(extra))
     body = F.regexp_replace(F.regexp_replace(extra, r"^\s*\{", ""), r"\}\s*$", "")
     parsed = F.expr("try_cast(try_parse_json(extra) as map<string, variant>)")
     kept = F.map_filter(parsed, lambda k, v: ~F.array_contains(declared, k))

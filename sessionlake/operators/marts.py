@@ -87,10 +87,9 @@ def daily_summary(replica: DataFrame, strict: bool = True) -> DataFrame:
     m = _merged(replica)
     mean = _seconds(F.col("_total_micros")) / F.col("sessions")
     if strict:
-        mean = F.when(
-            F.col("timed") == 0,
-            F.raise_error(F.concat(F.lit("no session duration on "), F.col("partition_date").cast("string"))),
-        ).otherwise(mean)
+        # a filter runs even if a caller only counts the rows or leaves out the mean
+        untimed = F.raise_error(F.concat(F.lit("no session duration on "), F.col("partition_date").cast("string")))
+        m = m.where(F.when(F.col("timed") == 0, untimed.cast("boolean")).otherwise(F.lit(True)))
     else:
         mean = F.when(F.col("timed") > 0, mean)
     return m.select(

@@ -4,10 +4,7 @@ Each micro-batch appends the keys it sees for the first time under
 ``<path>/batch_id=<n>``, written once (to an attempt folder, then moved into
 place), so a replayed batch finds its own entry and reuses it.  To find the
 new sessions of a batch, the table is scanned once and semi-joined with the
-batch's keys.  The keys are broadcast when their count is within
-``broadcast_limit`` (checked, the batch size is set by the trigger), so the
-table itself is never shuffled; beyond the limit the join is left to the
-planner.
+batch's keys; the planner picks the join by the size of the batch.
 """
 
 from __future__ import annotations
@@ -15,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionlake.runtime import Files
@@ -24,11 +20,10 @@ KEY_SCHEMA = StructType([StructField("session_id", StringType())])
 
 
 class SeenSessions:
-    def __init__(self, spark: SparkSession, path: str, broadcast_limit: int = 2_000_000):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = Files(spark, self.path)
-        self.broadcast_limit = broadcast_limit
 
     def _entry(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -46,9 +41,7 @@ class SeenSessions:
         """The rows of ``winners`` (one per session) whose session no earlier batch has seen."""
         if batch_id in self.batches():
             return winners.join(self.keys(only=batch_id), "session_id", "left_semi")
-        keys = winners.select("session_id")
-        probe = F.broadcast(keys) if keys.count() <= self.broadcast_limit else keys
-        seen = self.keys(upto=batch_id - 1).join(probe, "session_id", "left_semi")
+        seen = self.keys(upto=batch_id - 1).join(winners.select("session_id"), "session_id", "left_semi")
         fresh = winners.join(seen, "session_id", "left_anti")
         attempt = f"{self.path}/_attempts/{uuid.uuid4().hex}"
         fresh.select("session_id").write.parquet(attempt)
