@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.operators.numbering import number_within
-from sessionlake.schemas import REPLICA_COLUMNS
 
 KEYS = ["partition_month", "session_id"]
 VALUES = ["partition_date", "data", "user_id", "start_time", "end_time", "device"]
@@ -27,76 +26,63 @@ def _target_keys(target: DataFrame) -> DataFrame:
     return target.select(*KEYS).distinct()
 
 
+def _row_hash(data: Column) -> Column:
+    """Hash of a row's values, NULL told apart from other values; ``data`` stands for the payload."""
+    values = [data if v == "data" else F.col(v) for v in VALUES]
+    return F.xxhash64(*values, *[v.isNull() for v in values])
+
+
+def _hashed(rows: DataFrame, prefix: str) -> DataFrame:
+    # Only keys and hashes cross the shuffle, not the payloads.
+    as_written = F.col("data")
+    parsed = F.coalesce(F.to_json(F.try_parse_json("data")), "data")
+    return rows.select(*KEYS, _row_hash(as_written).alias(f"{prefix}_text"), _row_hash(parsed).alias(f"{prefix}_value"))
+
+
 def month_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per month of the batch: rows the merge would add and whether anything changes.
+    """What merging ``batch`` does to each of its months.
 
-    A month changes when it gains a row or when some target row matching a
-    batch key holds different values.  Months that would not change need
-    not be rewritten.
+    ``rows_added``: rows that the month gains.  ``rows_changed``: target rows
+    that get different values, payloads compared as parsed JSON.  ``rewrite``:
+    whether some target row changes at all, if only in how its payload is
+    written.
     """
-    t = target.select(*KEYS, *[F.col(v).alias(f"_t_{v}") for v in VALUES])
-    b = batch.select(*KEYS, *VALUES)
-    differs = F.lit(False)
-    for v in VALUES:
-        differs = differs | ~F.col(v).eqNullSafe(F.col(f"_t_{v}"))
-    updated = (
-        t.join(b, on=KEYS, how="inner")
-        .groupBy("partition_month")
-        .agg(F.count(F.lit(1)).alias("matched_rows"), F.max(differs.cast("int")).alias("_differs"))
-    )
-    added = (
-        b.join(_target_keys(target), on=KEYS, how="left_anti")
-        .groupBy("partition_month")
-        .agg(F.count(F.lit(1)).alias("new_rows"))
-    )
-    months = b.groupBy("partition_month").agg(F.count(F.lit(1)).alias("batch_rows"))
-    return (
-        months.join(added, "partition_month", "left")
-        .join(updated, "partition_month", "left")
-        .select(
-            "partition_month",
-            "batch_rows",
-            F.coalesce("new_rows", F.lit(0)).alias("new_rows"),
-            ((F.coalesce("new_rows", F.lit(0)) > 0) | (F.coalesce("_differs", F.lit(0)) > 0)).alias("changed"),
-        )
+    pairs = _hashed(batch, "_new").join(_hashed(target, "_old"), on=KEYS, how="left")
+    return pairs.groupBy("partition_month").agg(
+        F.count_if(F.col("_old_text").isNull()).alias("rows_added"),
+        F.count_if(F.col("_old_value") != F.col("_new_value")).alias("rows_changed"),
+        F.coalesce(F.max(F.col("_old_text") != F.col("_new_text")), F.lit(False)).alias("rewrite"),
     )
 
 
-def new_rows_with_ids(target: DataFrame, batch: DataFrame) -> DataFrame:
+def new_rows_with_ids(target: DataFrame, batch: DataFrame, order: list[str] = ("_id", "session_id")) -> DataFrame:
     """Batch rows whose (month, session) the target lacks, numbered per month.
 
     ``id`` continues the month's sequence: the largest id under that label in
-    ``target`` (0 for a new month) plus the row's rank by ``_id`` among the
-    month's new rows.
+    ``target`` (0 for a new month) plus the row's rank by ``order`` among the
+    month's new rows.  Only the keys are numbered; the ids are joined back.
     """
-    fresh = batch.join(_target_keys(target), on=KEYS, how="left_anti")
-    numbered = number_within(fresh, by=["partition_month"], order=["_id", "session_id"], out="_rank")
-    top = target.groupBy("partition_month").agg(F.max("id").alias("_top"))
-    return (
-        numbered.join(top, "partition_month", "left")
-        .withColumn("id", F.coalesce(F.col("_top"), F.lit(0)) + F.col("_rank"))
-        .drop("_top", "_rank")
+    keys = batch.select(*dict.fromkeys([*KEYS, *order])).join(_target_keys(target), on=KEYS, how="left_anti")
+    numbered = number_within(keys, by=["partition_month"], order=list(order), out="_rank")
+    # One row per month label.
+    top = F.broadcast(target.groupBy("partition_month").agg(F.max("id").alias("_top")))
+    ids = numbered.join(top, "partition_month", "left").select(
+        *KEYS, (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_rank")).alias("id")
     )
+    return batch.join(ids, on=KEYS)
 
 
-def upsert_sessions(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The replica after merging ``batch`` into ``target`` (both replica-shaped).
+def updated_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The target's rows after merging ``batch``, which is unique on (partition_month, session_id).
 
-    ``batch`` carries ``_id`` and is unique on (partition_month, session_id).
     Every target row whose key matches a batch row takes the batch row's
     values and keeps its own ``id``; repeated target rows stay repeated;
-    other target rows are unchanged.  Unmatched batch rows are added with
-    ids from :func:`new_rows_with_ids`.  Nothing is deleted.
+    other target rows are unchanged.  Nothing is deleted.
     """
     b = batch.select(*KEYS, *[F.col(v).alias(f"_b_{v}") for v in VALUES], F.lit(True).alias("_hit"))
-    kept = target.join(b, on=KEYS, how="left").select(
+    return target.join(b, on=KEYS, how="left").select(
         "id",
         "session_id",
-        *[
-            F.when(F.col("_hit"), F.col(f"_b_{v}")).otherwise(F.col(v)).alias(v)
-            for v in VALUES
-        ],
+        *[F.when(F.col("_hit"), F.col(f"_b_{v}")).otherwise(F.col(v)).alias(v) for v in VALUES],
         "partition_month",
     )
-    added = new_rows_with_ids(target, batch)
-    return kept.select(*REPLICA_COLUMNS).unionByName(added.select(*REPLICA_COLUMNS))

@@ -111,9 +111,15 @@ def run_quality_gate(replica: DataFrame, fail: bool = True, log_details: bool =
             if not _label_is_month(label):
                 log.warning("label %r does not name a month; placement not checked", label)
     log.info("quality gate: %s", report)
-    if fail and not report["passed"]:
+    if fail:
+        require_passed(report)
+    return report
+
+
+def require_passed(report: dict) -> None:
+    """Raise if the gate's report says that it did not pass."""
+    if not report["passed"]:
         raise QualityGateError(
             f"replica quality gate failed: {report['duplicate_keys']} repeated keys, "
             f"{report['misplaced_rows']} misplaced rows"
         )
-    return report

@@ -26,12 +26,13 @@ from sessionlake.operators.quality import duplicate_keys, misplaced_rows, parse_
 from sessionlake.operators.reconcile import reconcile, stale_replica_rows
 from sessionlake.plans.marts import DAILY, DEVICES, refresh_daily_summary as _refresh_daily
 from sessionlake.plans.marts import refresh_device_usage as _refresh_devices
-from sessionlake.plans.marts import touched_dates_summary
+from sessionlake.plans.marts import refresh_each, touched_dates_summary
 from sessionlake.plans.replication import load_batch, replicate, report_frame
+from sessionlake.plans.sequence import replay_daily_runs, run_log
 from sessionlake.runtime import cut_lineage, new_work_dir
-from sessionlake.schemas import DOCUMENT_SCHEMA, QUALITY_REPORT_SCHEMA
+from sessionlake.schemas import DAILY_SUMMARY_SCHEMA, DEVICE_USAGE_SCHEMA, DOCUMENT_SCHEMA, QUALITY_REPORT_SCHEMA
 from sessionlake.sources.documents import append_documents, scan_documents
-from sessionlake.sources.marts import replace_mart
+from sessionlake.sources.marts import read_mart, replace_mart
 from sessionlake.sources.replica import list_months, scan_replica, write_months
 from sessionlake.sources.tables import read_table
 
@@ -177,9 +178,8 @@ def list_replica_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_replica_months(spark: SparkSession, tables_dir: str,
                         months: list[str] | None = ("2025-03", "2025-04", "backup", "2031-01")) -> DataFrame:
     """Replica rows under the given month folders; absent folders add nothing."""
-    path = new_work_dir(spark, "replica")
-    import_replica(spark, tables_dir, path)
-    return scan_replica(spark, path, None if months is None else list(months))
+    replica = _replica(spark, tables_dir)
+    return replica if months is None else replica.where(F.col("partition_month").isin(list(months)))
 
 
 def write_replica_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,38 +376,55 @@ def replicate_next_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_replica(spark, path)
 
 
-def replicate_snapshot_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The replica left by a daily sequence of runs over the change feed, on a copy of the replica."""
-    from sessionlake.plans.sequence import replay_daily_runs
-
+def _daily_runs(spark, tables_dir):
     root = new_work_dir(spark, "daily-runs")
-    replica_path = f"{root}/replica"
+    replica_path, state_path = f"{root}/replica", f"{root}/state"
     import_replica(spark, tables_dir, replica_path)
-    replay_daily_runs(spark, _docs(spark, tables_dir), _changes(spark, tables_dir), replica_path, f"{root}/state")
+    replay_daily_runs(spark, _docs(spark, tables_dir), _changes(spark, tables_dir), replica_path, state_path)
+    return replica_path, state_path
+
+
+def replicate_snapshot_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replica left by a daily sequence of runs over the change feed, on a copy of the replica."""
+    replica_path, _ = _daily_runs(spark, tables_dir)
     return scan_replica(spark, replica_path)
 
 
+def replica_month_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which months each run of the daily sequence wrote to, and how many rows each gained or changed."""
+    _, state_path = _daily_runs(spark, tables_dir)
+    return run_log(spark, state_path)
+
+
 # --- marts ---------------------------------------------------------------------
 
-def _marts_copy(spark, tables_dir, label):
-    root = new_work_dir(spark, label)
-    replica_path, marts_path = f"{root}/replica", f"{root}/marts"
-    import_replica(spark, tables_dir, replica_path)
+def _marts_copy(spark, tables_dir):
+    marts_path = new_work_dir(spark, "marts")
     replace_mart(read_table(spark, tables_dir, "daily_summary_prev"), marts_path, DAILY)
     replace_mart(read_table(spark, tables_dir, "device_usage_prev"), marts_path, DEVICES)
-    return replica_path, marts_path
+    return marts_path
 
 
 def refresh_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily mart after a strict refresh from a copy of the replica."""
-    replica_path, marts_path = _marts_copy(spark, tables_dir, "marts")
-    return _refresh_daily(spark, replica_path, marts_path, strict=True)
+    """The daily mart after a strict refresh from the replica."""
+    return _refresh_daily(spark, _replica(spark, tables_dir), _marts_copy(spark, tables_dir), strict=True)
 
 
 def refresh_device_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The device mart after a strict refresh from a copy of the replica."""
-    replica_path, marts_path = _marts_copy(spark, tables_dir, "marts")
-    return _refresh_devices(spark, replica_path, marts_path, strict=True)
+    """The device mart after a strict refresh from the replica."""
+    return _refresh_devices(spark, _replica(spark, tables_dir), _marts_copy(spark, tables_dir), strict=True)
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh both marts, each on its own; one row per mart: whether it failed, its rows and sessions now."""
+    marts_path = _marts_copy(spark, tables_dir)
+    failures = refresh_each(spark, _replica(spark, tables_dir), marts_path)
+    rows = []
+    for name, schema, sessions in ((DAILY, DAILY_SUMMARY_SCHEMA, "total_sessions"),
+                                   (DEVICES, DEVICE_USAGE_SCHEMA, "sessions_count")):
+        total = read_mart(spark, marts_path, name, schema).agg(F.count(F.lit(1)), F.coalesce(F.sum(sessions), F.lit(0)))
+        rows.append((name, name in failures, *total.first()))
+    return spark.createDataFrame(rows, "mart string, failed boolean, rows bigint, sessions bigint")
 
 
 def daily_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +433,9 @@ def daily_summary_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     Touched dates: the date of every loaded row and the former date of every
     replica row it replaced.  Computed before the load rewrites the replica.
     """
-    replica_path, marts_path = _marts_copy(spark, tables_dir, "incremental")
+    marts_path = _marts_copy(spark, tables_dir)
+    replica_path = f"{new_work_dir(spark, 'incremental')}/replica"
+    import_replica(spark, tables_dir, replica_path)
     docs = _docs(spark, tables_dir)
     batch = _batch(docs)
     before = scan_replica(spark, replica_path)

@@ -3,8 +3,8 @@
 Run 0 replicates the exported collection; run ``n`` replicates the
 collection with every change stamped on or before day ``n`` applied in feed
 order, into the replica the previous run left.  The replica is persisted
-after every run and a marker records the run, so a stopped sequence resumes
-after its last completed run.
+after every run, and a run log records the months and row counts of each, so
+a stopped sequence resumes after its last completed run.
 
 A full replication re-merges every winner, but a winner that did not change
 since the previous run merges to the same row.  So after run 0 each run only
@@ -19,13 +19,14 @@ changes is skipped for the same reason.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.operators.changes import apply_document_changes
-from sessionlake.plans.replication import load_batch, merge_batch, prepared_winners, replicate
+from sessionlake.plans.replication import loadable, merge_batch, prepared_winners, replicate
 from sessionlake.runtime import Files, cut_lineage, scratch
 
 log = logging.getLogger("sessionlake")
@@ -48,6 +49,22 @@ def affected_sessions(docs: DataFrame, changes: DataFrame, day: dt.date) -> Data
     )
 
 
+RUN_LOG_SCHEMA = "run int, run_date date, partition_month string, rows_added bigint, rows_changed bigint"
+
+
+def run_log(spark: SparkSession, state_path: str) -> DataFrame:
+    """The months that each completed run added rows to or changed rows in, with both counts."""
+    folder = f"{state_path.rstrip('/')}/runs"
+    files = Files(spark, folder)
+    rows = []
+    for name in files.list_files(folder):
+        entry = json.loads(files.read_text(f"{folder}/{name}"))
+        day = entry["run_date"] and dt.date.fromisoformat(entry["run_date"])
+        rows += [(entry["run"], day, c["partition_month"], c["rows_added"], c["rows_changed"])
+                 for c in entry["changes"] if c["rows_added"] or c["rows_changed"]]
+    return spark.createDataFrame(rows, RUN_LOG_SCHEMA)
+
+
 def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame, replica_path: str,
                       state_path: str) -> list[str]:
     """Run the daily sequence into ``replica_path``; returns the labels of the runs performed."""
@@ -57,13 +74,13 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
     def finished(label: str) -> bool:
         return files.exists(f"{done_dir}/{label}")
 
-    def mark(label: str) -> None:
-        files.write_text(f"{done_dir}/{label}", "")
+    def mark(label: str, run: int, day: dt.date | None, changes: list[dict]) -> None:
+        entry = {"run": run, "run_date": day and day.isoformat(), "changes": changes}
+        files.write_text(f"{done_dir}/{label}", json.dumps(entry))
 
     performed = []
     if not finished("run-0"):
-        replicate(spark, docs, replica_path, strict=False, fail_on_gate=False)
-        mark("run-0")
+        mark("run-0", 0, None, replicate(spark, docs, replica_path, strict=False, fail_on_gate=False).changes)
         performed.append("run-0")
     days = changes.select(F.to_date("op_time").alias("day")).where(F.col("day").isNotNull())
     active = sorted(r.day for r in days.distinct().collect())
@@ -86,8 +103,8 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
                 upto.join(ids.withColumnRenamed("_id", "doc_id"), "doc_id", "left_semi"),
             )
             winners = prepared_winners(collection.join(scope, "session_id", "left_semi"))
-            inserted, written = merge_batch(spark, load_batch(winners), replica_path)
-        mark(label)
+            changes = [r.asDict() for r in merge_batch(spark, loadable(winners), replica_path)]
+        mark(label, (day - active[0]).days + 1, day, changes)
         performed.append(label)
-        log.info("daily run %s: %d new rows, months rewritten %s", label, inserted, written)
+        log.info("daily run %s: %s", label, changes)
     return performed

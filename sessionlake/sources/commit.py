@@ -1,15 +1,15 @@
-"""Folder-swap commit for Parquet tables kept as sets of folders.
-
-A write first goes to ``<root>/_staging/<run>/`` (Spark skips names starting
-with ``_`` when it lists a table, so readers never see it).  A manifest
-``<root>/_commits/<run>.json`` then records which folders the run replaces,
-and each live folder is moved to ``<root>/_superseded/<run>/`` before the
-staged one is moved in.  A run that stops half way leaves its manifest
-behind; the next write to the same root rolls that commit forward first, so
-either every folder of a run is replaced or, when the stop came before the
-manifest, none is.  Previous versions stay under ``_superseded`` for recovery
-and are expired by the table's retention policy, not by this code.  One
-writer per root at a time.
+"""Atomic changes to a table kept as folders.
+
+A write puts its folders under ``<root>/run=<id>/`` and then publishes a new
+list of live folders, ``<root>/_live/<number>.json``, with one rename.
+Readers use only the folders that the newest list names, so they see all of
+a write or nothing of it, and a write that stops half way changes nothing.
+
+A folder name can be live in several runs at once: a write either replaces
+what was there or adds to it.  Folders that no list names any more, and old
+lists, stay until the table's retention policy removes them; a reader that
+started from an older list still finds its files.  One writer per root at a
+time.
 """
 
 from __future__ import annotations
@@ -29,54 +29,40 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def staging_dir(root: str, run: str) -> str:
-    return f"{root.rstrip('/')}/_staging/{run}"
+def run_dir(root: str, run: str) -> str:
+    return f"{root.rstrip('/')}/run={run}"
 
 
-def _apply(files: Files, root: str, run: str, names: list[str]) -> None:
-    root = root.rstrip("/")
-    stage = staging_dir(root, run)
-    for name in names:
-        staged = f"{stage}/{name}"
-        live = f"{root}/{name}"
-        if not files.exists(staged):
-            continue
-        if files.exists(live):
-            files.rename(live, f"{root}/_superseded/{run}/{name}")
-        files.rename(staged, live)
+def _newest_list(files: Files, root: str) -> int:
+    """Number of the newest list of live folders; 0 before the first write."""
+    names = files.list_files(f"{root.rstrip('/')}/_live")
+    return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
 
 
-def recover(spark: SparkSession, root: str) -> list[str]:
-    """Roll forward commits a stopped run left behind; returns their run ids."""
-    files = Files(spark, root)
-    commits = f"{root.rstrip('/')}/_commits"
-    done = set(n[: -len(".done")] for n in files.list_files(commits) if n.endswith(".done"))
-    finished = []
-    for name in sorted(files.list_files(commits)):
-        if not name.endswith(".json"):
-            continue
-        run = name[: -len(".json")]
-        if run in done:
-            continue
-        manifest = json.loads(files.read_text(f"{commits}/{name}"))
-        log.warning("rolling forward interrupted commit %s of %s", run, root)
-        _apply(files, root, run, manifest["folders"])
-        files.write_text(f"{commits}/{run}.done", "")
-        finished.append(run)
-    return finished
-
-
-def commit_folders(spark: SparkSession, root: str, run: str, names: list[str]) -> None:
-    """Swap the staged folders ``names`` of ``run`` into ``root``."""
+def _list_path(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/_live/{number:012d}.json"
+
+
+def live_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Full paths of the live folders of the table at ``root``, by folder name."""
     files = Files(spark, root)
-    root = root.rstrip("/")
-    if not names:
-        if files.exists(staging_dir(root, run)):
-            files.delete(staging_dir(root, run))
+    newest = _newest_list(files, root)
+    if not newest:
+        return {}
+    live = json.loads(files.read_text(_list_path(root, newest)))
+    return {name: [f"{run_dir(root, run)}/{name}" for run in runs] for name, runs in live.items()}
+
+
+def publish(spark: SparkSession, root: str, run: str, replaced: list[str], added: list[str] = ()) -> None:
+    """Make the folders that ``run`` wrote live: in place of, or beside, those of the same name."""
+    if not replaced and not added:
         return
-    manifest = f"{root}/_commits/{run}.json"
-    files.write_text(manifest, json.dumps({"run": run, "folders": sorted(names)}))
-    _apply(files, root, run, names)
-    files.delete(staging_dir(root, run))
-    files.delete(manifest)
-    log.info("committed %d folder(s) into %s", len(names), root)
+    files = Files(spark, root)
+    newest = _newest_list(files, root)
+    live = json.loads(files.read_text(_list_path(root, newest))) if newest else {}
+    live |= {name: [run] for name in replaced}
+    live |= {name: [*live.get(name, []), run] for name in added}
+    draft = f"{root.rstrip('/')}/_live/{run}.draft"
+    files.write_text(draft, json.dumps(live, sort_keys=True))
+    files.rename(draft, _list_path(root, newest + 1))
+    log.info("%s: replaced %d folder(s), added to %d", root, len(replaced), len(added))

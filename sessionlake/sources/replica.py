@@ -1,17 +1,21 @@
 """The replica: one Parquet dataset partitioned by ``partition_month``.
 
-Each month label is one folder (``partition_month=2025-03``); labels that are
-not months, such as ``backup``, are folders like any other.
+Each month label is a folder (``partition_month=2025-03``), live in one or
+more runs (see :mod:`sessionlake.sources.commit`); labels that are not months,
+such as ``backup``, are folders like any other.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionlake.runtime import Files
 from sessionlake.schemas import REPLICA_COLUMNS, REPLICA_SCHEMA
-from sessionlake.sources.commit import commit_folders, new_run_id, recover, staging_dir
+from sessionlake.sources.commit import live_folders, new_run_id, publish, run_dir
 
 PARTITION = "partition_month"
 
@@ -20,29 +24,35 @@ def empty_replica(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REPLICA_SCHEMA)
 
 
+def _label(folder: str) -> str:
+    return unquote(folder.removeprefix(f"{PARTITION}="))
+
+
+def month_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The live folders of each month label at ``path`` (no Spark job)."""
+    return {_label(name): paths for name, paths in live_folders(spark, path).items()}
+
+
 def scan_replica(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
     """All rows of the replica at ``path``, or only those under the given labels.
 
     A missing or empty replica gives an empty frame; labels without a folder
-    add nothing.  The label filter prunes folders, so other months are never
-    listed or read.
+    add nothing.  Folders of other months are never listed or read.
     """
-    files = Files(spark, path)
-    if not files.exists(path) or not any(d.startswith(f"{PARTITION}=") for d in files.list_dirs(path)):
-        df = empty_replica(spark)
-    else:
-        df = spark.read.schema(REPLICA_SCHEMA).parquet(path)
+    folders = month_folders(spark, path)
+    wanted = [p for label, paths in folders.items() if months is None or label in months for p in paths]
+    if not wanted:
+        return empty_replica(spark)
+    schema = StructType([*REPLICA_SCHEMA.fields, StructField("run", StringType())])
+    df = spark.read.schema(schema).option("basePath", path).parquet(*wanted)
     if months is not None:
         df = df.where(F.col(PARTITION).isin(list(months)))
     return df.select(*REPLICA_COLUMNS)
 
 
 def existing_months(spark: SparkSession, path: str) -> list[str]:
-    """Month labels that have a folder at ``path`` (a listing, no Spark job)."""
-    from urllib.parse import unquote
-
-    prefix = f"{PARTITION}="
-    return [unquote(d[len(prefix):]) for d in Files(spark, path).list_dirs(path) if d.startswith(prefix)]
+    """Month labels that have a folder at ``path`` (no Spark job)."""
+    return list(month_folders(spark, path))
 
 
 def list_months(replica: DataFrame) -> DataFrame:
@@ -50,24 +60,22 @@ def list_months(replica: DataFrame) -> DataFrame:
     return replica.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_months(df: DataFrame, path: str) -> list[str]:
-    """Replace the month folders that ``df`` has rows for; other folders stay untouched.
+def write_months(df: DataFrame, path: str, append: list[str] = ()) -> list[str]:
+    """Replace the months that ``df`` has rows for, or add to those in ``append``; returns the labels written.
 
-    Rows are written to a staging folder first and swapped in by
-    :func:`sessionlake.sources.commit.commit_folders`, so a failure while
-    computing ``df`` leaves the replica as it was.  Returns the labels written.
+    Other months stay untouched.  Readers see all of the change or nothing
+    of it, and a failure while computing ``df`` leaves the replica as it was.
     """
     spark = df.sparkSession
-    recover(spark, path)
     run = new_run_id()
-    stage = staging_dir(path, run)
+    folder = run_dir(path, run)
     (
         df.select(*REPLICA_COLUMNS)
         .hint("rebalance", PARTITION)
         .write.partitionBy(PARTITION)
-        .parquet(stage)
+        .parquet(folder)
     )
-    files = Files(spark, path)
-    names = [d for d in files.list_dirs(stage) if d.startswith(f"{PARTITION}=")]
-    commit_folders(spark, path, run, names)
-    return [n.split("=", 1)[1] for n in names]
+    names = [d for d in Files(spark, path).list_dirs(folder) if d.startswith(f"{PARTITION}=")]
+    added = [n for n in names if _label(n) in append]
+    publish(spark, path, run, replaced=[n for n in names if n not in added], added=added)
+    return sorted(_label(n) for n in names)

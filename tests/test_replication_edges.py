@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from sessionlake.operators.numbering import number_within
 from sessionlake.plans.replication import KeylessDocumentError, replicate
 from sessionlake.runtime import Files, new_work_dir
 from sessionlake.schemas import DOCUMENT_SCHEMA, REPLICA_SCHEMA
-from sessionlake.sources.commit import recover, staging_dir
-from sessionlake.sources.replica import scan_replica, write_months
+from sessionlake.sources.commit import publish, run_dir
+from sessionlake.sources.replica import month_folders, scan_replica, write_months
 
 D = dt.date
 
@@ -89,39 +88,59 @@ def test_upsert_sequence_keeps_ids_and_never_deletes(spark):
     assert r.passed
 
 
-def test_untouched_month_files_stay(spark):
+def test_only_changed_months_are_rewritten(spark):
     path = new_work_dir(spark, "t") + "/replica"
     replicate(spark, docs(spark, [("01", "a", "2025-01-05"), ("02", "b", "2025-02-06")]), path, strict=False)
-    local = path.replace("file:", "")
-    jan = sorted(os.listdir(f"{local}/partition_month=2025-01"))
-    feb_stat = {n: os.stat(f"{local}/partition_month=2025-02/{n}").st_mtime_ns
-                for n in os.listdir(f"{local}/partition_month=2025-02")}
+    first = month_folders(spark, path)
     replicate(spark, docs(spark, [("01", "a", "2025-01-05", "2025-01-05 01:00:00"), ("02", "b", "2025-02-06")]),
               path, strict=False)
-    assert sorted(os.listdir(f"{local}/partition_month=2025-01")) != jan
-    assert {n: os.stat(f"{local}/partition_month=2025-02/{n}").st_mtime_ns
-            for n in os.listdir(f"{local}/partition_month=2025-02")} == feb_stat
+    second = month_folders(spark, path)
+    assert len(second["2025-01"]) == 1 and second["2025-01"] != first["2025-01"]
+    assert second["2025-02"] == first["2025-02"]
 
 
-def test_interrupted_commit_is_rolled_forward(spark):
+def test_new_sessions_leave_existing_files_alone(spark):
+    path = new_work_dir(spark, "t") + "/replica"
+    replicate(spark, docs(spark, [("01", "a", "2025-01-05")]), path, strict=False)
+    first = month_folders(spark, path)["2025-01"]
+    replicate(spark, docs(spark, [("02", "b", "2025-01-06"), ("03", "c", "2025-01-04")]), path, strict=False)
+    assert month_folders(spark, path)["2025-01"][:-1] == first
+    assert sorted((r.session_id, r.id) for r in scan_replica(spark, path).collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_month_spread_over_many_runs_is_merged(spark, monkeypatch):
+    monkeypatch.setattr("sessionlake.plans.replication.MAX_RUNS_PER_MONTH", 2)
+    path = new_work_dir(spark, "t") + "/replica"
+    for n in range(3):
+        replicate(spark, docs(spark, [(f"0{n}", f"s{n}", "2025-01-05")]), path, strict=False)
+    assert len(month_folders(spark, path)["2025-01"]) == 1
+    assert sorted((r.session_id, r.id) for r in scan_replica(spark, path).collect()) == [("s0", 1), ("s1", 2), ("s2", 3)]
+
+
+def test_readers_see_all_of_a_write_or_nothing(spark, monkeypatch):
     path = new_work_dir(spark, "t") + "/replica"
     base = spark.createDataFrame(
         [(1, "a", D(2025, 1, 5), "{}", None, None, None, None, "2025-01"),
          (1, "b", D(2025, 2, 5), "{}", None, None, None, None, "2025-02")], REPLICA_SCHEMA)
     write_months(base, path)
-    # Simulate a run that staged two months and wrote its manifest, then stopped before swapping them in.
+    before = scan_replica(spark, path)
     newer = base.withColumn("data", F.lit('{"v": 2}'))
-    run = "interrupted"
-    newer.write.partitionBy("partition_month").parquet(staging_dir(path, run))
-    files = Files(spark, path)
-    files.write_text(f"{path}/_commits/{run}.json", json.dumps(
-        {"run": run, "folders": ["partition_month=2025-01", "partition_month=2025-02"]}))
-    files.rename(f"{staging_dir(path, run)}/partition_month=2025-01", f"{path}/partition_month=2025-01-tmp")
-    files.rename(f"{path}/partition_month=2025-01", f"{path}/_superseded/{run}/partition_month=2025-01")
-    files.rename(f"{path}/partition_month=2025-01-tmp", f"{path}/partition_month=2025-01")
-    assert recover(spark, path) == [run]
-    assert {r.data for r in scan_replica(spark, path).collect()} == {'{"v": 2}'}
-    assert recover(spark, path) == []
+
+    def payloads(df):
+        return [r.data for r in df.collect()]
+
+    # stopped once its folders were written, and again while it published them
+    newer.write.partitionBy("partition_month").parquet(run_dir(path, "stopped"))
+    assert payloads(scan_replica(spark, path)) == ["{}"] * 2
+    names = ["partition_month=2025-01", "partition_month=2025-02"]
+    with monkeypatch.context() as m:
+        m.setattr(Files, "rename", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            publish(spark, path, "stopped", names)
+    assert payloads(scan_replica(spark, path)) == ["{}"] * 2
+    publish(spark, path, "stopped", names)
+    assert payloads(scan_replica(spark, path)) == ['{"v": 2}'] * 2
+    assert payloads(before) == ["{}"] * 2
 
 
 def test_daily_mart_edges(spark):
