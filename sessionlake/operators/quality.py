@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlake.functions.labels import label_parts
@@ -48,7 +48,8 @@ def duplicate_keys(replica: DataFrame, scope: str = "partition") -> DataFrame:
     raise ValueError(f"unknown scope {scope!r}")
 
 
-def _misfiled(label: str = "partition_month", date: str = "partition_date"):
+def is_misfiled(label: str = "partition_month", date: str = "partition_date") -> Column:
+    """Whether a row's date lies in another month than its label claims; false under labels that are not months."""
     p = label_parts(label)
     return p.valid & ((F.year(date) != p.year) | (F.month(date) != p.month))
 
@@ -59,7 +60,12 @@ def misplaced_rows(replica: DataFrame) -> DataFrame:
     Rows under labels that do not parse (``backup``) are never checked.  The
     label test is a per-row expression, so this is a single filtered scan.
     """
-    return replica.where(_misfiled()).select("id", "session_id", "partition_date", "partition_month")
+    return replica.where(is_misfiled()).select("id", "session_id", "partition_date", "partition_month")
+
+
+def misplaced_rows_by_month(replica: DataFrame) -> DataFrame:
+    """Misplaced rows per month label, for the labels that hold any."""
+    return replica.where(is_misfiled()).groupBy("partition_month").agg(F.count(F.lit(1)).alias("misplaced_rows"))
 
 
 def quality_report(replica: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def quality_report(replica: DataFrame) -> DataFrame:
     a key in three rows counts once, while misfiled rows count one by one.
     """
     per_key = replica.groupBy("partition_month", "session_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(_misfiled()).alias("misfiled")
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_misfiled()).alias("misfiled")
     )
     totals = per_key.agg(
         F.count_if(F.col("rows") > 1).alias("duplicate_keys"),

@@ -446,6 +446,56 @@ SELECT month, CASE WHEN m IS NULL THEN 'unknown' WHEN m < 0 THEN 'negative' WHEN
 FROM t GROUP BY 1, 2
 """
 
+_COUNTED = f"""(SELECT *, {_time('start_time')} AS start_ts, {_time('end_time')} AS end_ts FROM {_WINNERS}
+    WHERE session_id IS NOT NULL AND {_time('start_time')} IS NOT NULL)"""
+
+PAGE_TRANSITIONS = f"""
+WITH p AS (SELECT list_filter(pages_visited, lambda x: x IS NOT NULL) AS pages FROM {_COUNTED}),
+     s AS (SELECT pages, unnest(range(1, len(pages) + 1)) AS i FROM p),
+     c AS (SELECT pages[i] AS from_page, pages[i + 1] AS to_page, count(*) AS transitions FROM s GROUP BY 1, 2)
+SELECT from_page, to_page, transitions, transitions / sum(transitions) OVER (PARTITION BY from_page) AS share FROM c
+"""
+
+PEAK_CONCURRENT_SESSIONS = f"""
+WITH s AS MATERIALIZED (SELECT start_ts, end_ts FROM {_COUNTED}
+                        WHERE end_ts > start_ts AND end_ts <= start_ts + INTERVAL 24 HOURS),
+     instants AS (SELECT start_ts AS instant FROM s UNION
+                  SELECT date_trunc('day', end_ts) FROM s WHERE date_trunc('day', end_ts) > start_ts
+                                                            AND date_trunc('day', end_ts) < end_ts),
+     n AS (SELECT instant, count(*) AS open FROM instants JOIN s ON start_ts <= instant AND instant < end_ts GROUP BY instant)
+SELECT CAST(instant AS DATE) AS session_date, open AS peak_sessions, instant AS peak_at
+FROM n QUALIFY row_number() OVER (PARTITION BY CAST(instant AS DATE) ORDER BY open DESC, instant) = 1
+"""
+
+USER_RETENTION_COHORTS = """
+WITH a AS (SELECT DISTINCT user_id, date_trunc('month', partition_date) AS m FROM session_replica
+           WHERE user_id IS NOT NULL),
+     c AS (SELECT user_id, min(m) AS c FROM a GROUP BY 1),
+     sizes AS (SELECT c, count(*) AS n FROM c GROUP BY 1)
+SELECT strftime(c, '%Y-%m') AS cohort_month, strftime(m, '%Y-%m') AS active_month,
+       date_diff('month', c, m) AS months_since, count(*) AS users, any_value(n) AS cohort_users,
+       count(*) / any_value(n) AS retention
+FROM a JOIN c USING (user_id) JOIN sizes USING (c) GROUP BY c, m
+"""
+
+MISPLACED_ROWS_BY_MONTH = f"SELECT partition_month, count(*) AS misplaced_rows FROM ({MISPLACED_REPLICA_ROWS}) GROUP BY 1"
+
+REPAIR_REPLICA = f"""
+WITH wrong AS (SELECT DISTINCT partition_month, partition_date FROM ({MISPLACED_REPLICA_ROWS})),
+     r AS (SELECT r.*, w.partition_month IS NOT NULL AS moved,
+                  CASE WHEN moved THEN strftime(r.partition_date, '%Y-%m') ELSE r.partition_month END AS label
+           FROM session_replica r LEFT JOIN wrong w USING (partition_month, partition_date)),
+     kept AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY label, session_id
+              ORDER BY moved, id DESC NULLS LAST, data DESC NULLS LAST, partition_date DESC NULLS LAST,
+                       user_id DESC NULLS LAST, start_time DESC NULLS LAST, end_time DESC NULLS LAST,
+                       device DESC NULLS LAST) = 1),
+     top AS (SELECT partition_month AS label, max(id) AS top FROM session_replica GROUP BY 1)
+SELECT CASE WHEN moved THEN coalesce(top, 0) + row_number() OVER (PARTITION BY label, moved ORDER BY session_id)
+            ELSE id END AS id,
+       session_id, partition_date, data, user_id, start_time, end_time, device, label AS partition_month
+FROM kept LEFT JOIN top USING (label)
+"""
+
 # Query name -> reference SQL.
 QUERIES = {
     "derive_partition_dates": DERIVE_PARTITION_DATES,
@@ -497,4 +547,9 @@ QUERIES = {
     "extract_payload_fields": EXTRACT_PAYLOAD_FIELDS,
     "replica_payload_consistency": REPLICA_PAYLOAD_CONSISTENCY,
     "session_length_histogram": SESSION_LENGTH_HISTOGRAM,
+    "page_transitions": PAGE_TRANSITIONS,
+    "peak_concurrent_sessions": PEAK_CONCURRENT_SESSIONS,
+    "user_retention_cohorts": USER_RETENTION_COHORTS,
+    "misplaced_rows_by_month": MISPLACED_ROWS_BY_MONTH,
+    "repair_replica": REPAIR_REPLICA,
 }

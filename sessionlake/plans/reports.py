@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 
 from sessionlake.operators import changes as ch
 from sessionlake.operators import diagnostics as dg
+from sessionlake.operators import journeys as jn
 from sessionlake.operators import marts as mt
 from sessionlake.operators.documents import distinct_documents, first_per_session, payload, with_start_date
 from sessionlake.operators.merge import KEYS, new_rows_with_ids
 from sessionlake.operators.payload import extract_payload_fields as _extract_fields
 from sessionlake.operators.payload import payload_mismatches
 from sessionlake.operators.quality import duplicate_keys, misplaced_rows, parse_labels, run_quality_gate
+from sessionlake.operators.quality import misplaced_rows_by_month as _misplaced_by_month
 from sessionlake.operators.reconcile import reconcile, stale_replica_rows
 from sessionlake.plans.marts import DAILY, DEVICES, refresh_daily_summary as _refresh_daily
 from sessionlake.plans.marts import refresh_device_usage as _refresh_devices
 from sessionlake.plans.marts import refresh_each, touched_dates_summary
 from sessionlake.plans.replication import load_batch, replicate, report_frame
+from sessionlake.plans.repair import repair_in_place
 from sessionlake.plans.sequence import replay_daily_runs, run_log
 from sessionlake.runtime import cut_lineage, new_work_dir
 from sessionlake.schemas import DAILY_SUMMARY_SCHEMA, DEVICE_USAGE_SCHEMA, DOCUMENT_SCHEMA, QUALITY_REPORT_SCHEMA
@@ -138,6 +141,16 @@ def session_id_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.session_id_case_variants(_docs(spark, tables_dir))
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps from page to page, and out, over all sessions."""
+    return jn.page_transitions(_docs(spark, tables_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: the most sessions open at once and when that was first reached."""
+    return jn.peak_concurrent_sessions(_docs(spark, tables_dir))
+
+
 def classify_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct agent text of the documents with its count and classification."""
     return mt.classify_user_agents(_docs(spark, tables_dir))
@@ -299,6 +312,27 @@ def misplaced_replica_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return misplaced_rows(_replica(spark, tables_dir))
 
 
+def misplaced_rows_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misplaced rows per month folder; each such folder is logged with its count."""
+    found = _misplaced_by_month(_replica(spark, tables_dir))
+    for row in found.collect():
+        log.warning("%d rows under %r are not dated in that month", row.misplaced_rows, row.partition_month)
+    return found
+
+
+def repair_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the replica after its repair; removed rows go to a quarantine folder, and the gate must pass."""
+    root = new_work_dir(spark, "repair")
+    import_replica(spark, tables_dir, f"{root}/replica")
+    repair_in_place(spark, f"{root}/replica", f"{root}/quarantine")
+    return scan_replica(spark, f"{root}/replica")
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen in a month, how many return in each later month."""
+    return jn.user_retention_cohorts(_replica(spark, tables_dir))
+
+
 def replica_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gate's one-row report, after logging each repeated key and each label that is not a month.
 

@@ -53,13 +53,17 @@ def live_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return {name: [f"{run_dir(root, run)}/{name}" for run in runs] for name, runs in live.items()}
 
 
-def publish(spark: SparkSession, root: str, run: str, replaced: list[str], added: list[str] = ()) -> None:
-    """Make the folders that ``run`` wrote live: in place of, or beside, those of the same name."""
+def publish(spark: SparkSession, root: str, run: str, replaced: list[str], added: list[str] = (),
+            drop_others: bool = False) -> None:
+    """Make the folders that ``run`` wrote live: in place of, or beside, those of the same name.
+
+    ``drop_others`` ends the life of all other folders.
+    """
     if not replaced and not added:
         return
     files = Files(spark, root)
     newest = _newest_list(files, root)
-    live = json.loads(files.read_text(_list_path(root, newest))) if newest else {}
+    live = json.loads(files.read_text(_list_path(root, newest))) if newest and not drop_others else {}
     live |= {name: [run] for name in replaced}
     live |= {name: [*live.get(name, []), run] for name in added}
     draft = f"{root.rstrip('/')}/_live/{run}.draft"
