@@ -147,8 +147,9 @@ def read_token_files(files: DataFrame, folder: str, id_type: str = "bigint") ->
                 with store.open_input_file(f"{root}/{name}") as source:
                     yield from _documents(ipc.open_stream(source), offset)
 
-    # one file for each task: a file's size is bounded by its range of documents
-    spread = placed.repartition(F.col("file"))
+    # About one file for each task, whose size is bounded by its range of documents.  With a stated number of
+    # partitions Spark doesn't merge them for holding little more than file names.
+    spread = placed.repartitionByRange(max(1, files.count()), "file")
     return spread.mapInArrow(run, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
 
 

@@ -91,6 +91,19 @@ def test_token_files_round_trip(spark, prose, tmp_path):
     assert read == stream
 
 
+def test_token_files_are_read_by_several_tasks(spark, prose, tmp_path):
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR holds no tokenizer")
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")
+    files = token_files.write_token_files(_docs(spark, ["a few words"] * 40), str(tmp_path), path, 2)
+    spark.conf.unset(merged)
+    read = token_files.read_token_files(files, str(tmp_path))
+    assert read.count() == 40
+    assert read.select(F.spark_partition_id()).distinct().count() > files.count() // 2 > 1
+
+
 def test_mix_meets_targets(spark, prose):
     mixed = mixing.mix_sources(_docs(spark, ODD + prose * 3)).collect()
     again = mixing.mix_sources(_docs(spark, ODD + prose * 3)).collect()
