@@ -103,8 +103,8 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
                 upto.join(ids.withColumnRenamed("_id", "doc_id"), "doc_id", "left_semi"),
             )
             winners = prepared_winners(collection.join(scope, "session_id", "left_semi"))
-            changes = [r.asDict() for r in merge_batch(spark, loadable(winners), replica_path)]
-        mark(label, (day - active[0]).days + 1, day, changes)
+            written = [r.asDict() for r in merge_batch(spark, loadable(winners), replica_path)]
+        mark(label, (day - active[0]).days + 1, day, written)
         performed.append(label)
-        log.info("daily run %s: %s", label, changes)
+        log.info("daily run %s: %s", label, written)
     return performed
