@@ -13,7 +13,7 @@ def test_failed_mart_stays_as_it_was(spark, sf0001):
     unknown = any(r[0] == "Unknown" for r in duck_rows(con, reference_sql.DEVICE_USAGE_LENIENT))
     devices = "device_usage_prev" if unknown else f"({reference_sql.REFRESH_DEVICE_USAGE})"
     expected = {
-        ("daily_summary", fails, *con.sql(f"SELECT count(*), sum(total_sessions) FROM {daily}").fetchone()),
-        ("device_usage", unknown, *con.sql(f"SELECT count(*), sum(sessions_count) FROM {devices}").fetchone()),
+        ("daily_summary", fails, *con.sql(f"SELECT count(*), sum(total_sessions) FROM {daily}").fetchall()[0]),
+        ("device_usage", unknown, *con.sql(f"SELECT count(*), sum(sessions_count) FROM {devices}").fetchall()[0]),
     }
     assert {tuple(r) for r in reports.refresh_marts(spark, sf0001).collect()} == expected
