@@ -23,10 +23,14 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
                      re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{32,}")
-#: Other names that announce a credential, and a password inside an address.
-_CONTEXT = re.compile(r"(?:\b(?:pwd|pass|passphrase|credentials?|auth|bearer|private_?key|access_?key|client_?key)"
-                      r"[\"']?\x20*(?:[:=]\x20*|(?<=bearer)\x20)[\"']?|://[^\s:/@]{1,64}:)([^\s\"'@,;]{8,})",
-                      re.ASCII | re.IGNORECASE)
+#: Names that announce a credential, also at the end of a longer identifier, and a password inside an address.
+#: A comma, semicolon or ampersand ends a bare value only before a space or another ``name=``.
+_CONTEXT = re.compile(
+    r"(?=[abcpst:])(?:(?:passw(?:or)?d|passphrase|(?<!by)(?<!com)(?<!sur)(?<!tres)pass|pwd|secret|token|credentials?|auth|bearer"
+    r"|(?:api|private|access|client|secret)[_-]?key)(?:[_-]?(?:key|base|[0-9]))*+[\"']?\x20*[:=]\x20*|\bbearer\x20)"
+    r"(?:\"([^\"\n]{8,})\"|'([^'\n]{8,})'"
+    r"|[\"']?((?:[^\s\"',;&]|[\"'](?=\w)|[,;&](?!\s|\Z|[\w.\x20-]{1,40}[=:])){8,}))"
+    r"|://[^\s:/@]{1,64}:([^\s\"'@,;]{8,})", re.ASCII | re.IGNORECASE)
 KINDS = ("assign", "access", "hex", "guess")
 
 
@@ -34,17 +38,23 @@ def secret_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end and guess cost of each secret, by start, then kind.
 
     ``assign``, ``access`` and ``hex`` are known by their shape alone.  ``guess``
-    is the value after another credential name, if it costs enough guesses.
+    is the value after a credential name, if it costs enough guesses and is not
+    wholly part of an ``assign``.
     The cost of ``assign`` is that of its value, to tell placeholders from secrets.
     """
     cost = guess_cost.guesses
-    found = []
+    found, known = [], {}
     if ":" in text or "=" in text:
-        found += [(0, m.start(), m.end(), cost(m[2])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
+        for m in _ASSIGN.finditer(text):
+            if len(m[2]) >= 8:
+                found.append((0, m.start(), m.end(), cost(m[2])))
+                known[m.start(2)] = m.end()
     found += [(1, m.start(), m.end(), cost(m[0])) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(2, m.start(), m.end(), cost(m[0])) for m in _HEX.finditer(text)]
     if ":" in text or "=" in text or "earer" in text:
-        found += [(3, *m.span(1), c) for m in _CONTEXT.finditer(text) if (c := cost(m[1])) >= HARD_TO_GUESS]
+        found += [(3, *m.span(m.lastindex), c) for m in _CONTEXT.finditer(text)
+                  if known.get(m.start(m.lastindex), 0) < m.end() - (m.lastindex < 3)
+                  and (c := cost(m[m.lastindex])) >= HARD_TO_GUESS]
     return [(KINDS[k], start, end, c) for k, start, end, c in sorted(found, key=lambda s: (s[1], s[0], s[2]))]
 
 
