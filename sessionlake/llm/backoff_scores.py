@@ -1,12 +1,14 @@
 """Score documents by a bigram language model of the whole corpus, with stupid backoff.
 
-A word after another scores ``log(c(u, w) / c(u))`` if the pair occurs twice or
-more, else ``log(0.4 * c(w) / N)``.  Both terms depend only on the pair or the
-word, so a document's score is a sum over its words and its known pairs: each
-is looked up in a count table by a join on its key, then summed by document.
+A word ``w`` after ``u`` scores ``log(c(u, w) / c(u))``.  Stupid backoff turns to
+the count of ``w`` alone only for a pair that never occurs; as the documents scored
+are those counted, each of their pairs occurs at least once, and none is backed off.
 
-A word is known by 32 bits of a hash and a pair by those of both words.  At a
-billion different words, one rare word in 50,000 takes the counts of a common one.
+So a document's score is the sum of ``log c(u, w)`` over its pairs less that of
+``log c(u)``: each is looked up in a count table by a join on its key, then summed
+by document.  A pair that occurs once adds ``log 1 = 0`` and needs no look-up.
+
+A word is known by 32 bits of a hash and a pair by those of both words.
 """
 
 from __future__ import annotations
@@ -14,14 +16,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.llm import text
 from sessionlake.runtime import cut_lineage, scratch
 from sessionlake.sources.tables import read_table
 
-BACKOFF = 0.4
 #: Text whose pairs a task counts before it passes them on.
 COUNT_BYTES = 4_000_000
 #: Spark's setting that drops shuffle files as soon as the query that wrote them ends.
@@ -30,76 +31,60 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 cloudpickle.register_pickle_by_value(text)
 
 
-def _pairs(words) -> np.ndarray:
-    """Key of each word with the one before it; a text's first word follows the word 0."""
+def _keys(words, single: bool) -> np.ndarray:
+    """Key of the word before each word, or of both together; a text's first word follows the word 0."""
     ids = words.hashes() >> np.uint64(32)
     before = np.concatenate((np.zeros(1, np.uint64), ids[:-1]))[:len(ids)]
     first = words.first[:-1][words.counts > 0]
     before[first] = 0
-    return (before << np.uint64(32) | ids).view(np.int64)
+    return (before if single else before << np.uint64(32) | ids).view(np.int64)
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """``pair`` and ``n``: how often each pair of words occurs, already added up within large pieces of text."""
-    passes, plain, pairs = text.text_passes, text.plain_words, _pairs
+def _counted(docs: DataFrame, single: bool) -> DataFrame:
+    """``key`` and ``n``: how often each occurs, already added up within large pieces of text."""
+    passes, plain, keys = text.text_passes, text.plain_words, _keys
 
     def run(batches):
         for _, texts in passes(batches, pass_bytes=COUNT_BYTES):
-            found, n = np.unique(pairs(plain(texts)), return_counts=True)
+            found, n = np.unique(keys(plain(texts), single), return_counts=True)
             for at in range(0, len(found), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(found[at:at + 100_000]), pa.array(n[at:at + 100_000])],
-                                                 ["pair", "n"])
+                                                 ["key", "n"])
 
-    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _exploded(docs: DataFrame, single: bool) -> DataFrame:
-    """``doc_id`` and ``key`` of every word, or of every pair of words."""
-    passes, plain, pairs = text.text_passes, text.plain_words, _pairs
+    """``doc_id`` and ``key`` for every word."""
+    passes, plain, keys = text.text_passes, text.plain_words, _keys
 
     def run(batches):
         for batch, texts in passes(batches):
             words = plain(texts)
-            keys = pairs(words)
-            if single:
-                keys = keys & 0xFFFFFFFF
+            found = keys(words, single)
             owner = np.repeat(np.arange(len(texts)), words.counts)
             ids = batch.column("doc_id")
-            for at in range(0, len(keys), 100_000):
+            for at in range(0, len(found), 100_000):
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(owner[at:at + 100_000])), pa.array(keys[at:at + 100_000])], ["doc_id", "key"])
+                    [ids.take(pa.array(owner[at:at + 100_000])), pa.array(found[at:at + 100_000])], ["doc_id", "key"])
 
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long")
 
 
-def _word(pair: Column) -> Column:
-    return pair.bitwiseAND(0xFFFFFFFF)
-
-
-def _weights(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each word scores with backoff, and what each known pair adds to that; the pair counts are dropped again."""
+def _summed(docs: DataFrame, single: bool, name: str) -> DataFrame:
+    """Sum of the logarithms of each document's counts, and how many were looked up; the counts are dropped again."""
     with scratch(docs.sparkSession):
-        counts = cut_lineage(_counted(docs), "pairs")
-        words = cut_lineage(counts.groupBy(_word(F.col("pair")).alias("key")).agg(F.sum("n").alias("c")), "words")
-        total = words.agg(F.sum("c")).first()[0] or 1
-        alone = words.select("key", F.log(BACKOFF * F.col("c") / total).alias("weight"))
-        firsts = counts.groupBy(F.shiftrightunsigned("pair", 32).alias("first")).agg(F.sum("n").alias("c"))
-        known = counts.where("n > 1").withColumns({"first": F.shiftrightunsigned("pair", 32), "key": _word(F.col("pair"))})
-        gain = known.join(firsts, "first").join(alone, "key") \
-            .select(F.col("pair").alias("key"), (F.log(F.col("n") / F.col("c")) - F.col("weight")).alias("weight"))
-        return cut_lineage(alone, "word-weights", outer=True), cut_lineage(gain, "pair-weights", outer=True)
-
-
-def _summed(grams: DataFrame, weights: DataFrame, name: str) -> DataFrame:
-    found = grams.join(weights.hint("shuffle_hash"), "key").groupBy("doc_id") \
-        .agg(F.sum("weight").alias(name), F.count("*").alias(f"{name}_n"))
-    return cut_lineage(found, name)
+        counts = _counted(docs, single)
+        logs = cut_lineage((counts if single else counts.where("n > 1")).select("key", F.log("n").alias("log")), "counts")
+        found = _exploded(docs, single).join(logs.hint("shuffle_hash"), "key").groupBy("doc_id") \
+            .agg(F.sum("log").alias(name), F.count("*").alias(f"{name}_n"))
+        return cut_lineage(found, name, outer=True)
 
 
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Mean log score of each document's words under the counts of all documents.
 
-    Returns ``doc_id``, ``n_words``, ``n_known_pairs`` (that needed no backoff),
+    Returns ``doc_id``, ``n_words``, ``n_known_pairs`` (that needed no backoff: all),
     ``log_score`` (natural logarithm, a mean over the words) and ``perplexity``.
     A text without words, or null, has no words and null scores.  Rows with the
     same id are scored together.
@@ -110,13 +95,11 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark.conf.set(_CLEANUP, "true")
     try:
         with scratch(spark):
-            alone, gain = _weights(chosen)
-            single = _summed(_exploded(chosen, True), alone, "words_score")
-            double = _summed(_exploded(chosen, False), gain, "pairs_score")
-            score = (F.col("words_score") + F.coalesce("pairs_score", F.lit(0.0))) / F.col("words_score_n")
-            scored = chosen.select("doc_id").distinct().join(single, "doc_id", "left").join(double, "doc_id", "left") \
-                .select("doc_id", F.coalesce("words_score_n", F.lit(0)).alias("n_words"),
-                        F.coalesce("pairs_score_n", F.lit(0)).alias("n_known_pairs"),
+            firsts, pairs = _summed(chosen, True, "firsts"), _summed(chosen, False, "pairs")
+            score = (F.coalesce("pairs", F.lit(0.0)) - F.col("firsts")) / F.col("firsts_n")
+            words = F.coalesce("firsts_n", F.lit(0))
+            scored = chosen.select("doc_id").distinct().join(firsts, "doc_id", "left").join(pairs, "doc_id", "left") \
+                .select("doc_id", words.alias("n_words"), words.alias("n_known_pairs"),
                         score.alias("log_score"), F.exp(-score).alias("perplexity"))
             return cut_lineage(scored, "backoff-scores", keep=True)
     finally:

@@ -156,7 +156,7 @@ def test_backoff_scores_equal_brute_force(spark, prose):
         w = words[r.doc_id]
         assert r.n_words == len(w)
         if w:
-            score = sum(math.log(pairs[p] / first[p[0]] if pairs[p] > 1 else 0.4 * last[p[1]] / total)
+            score = sum(math.log(pairs[p] / first[p[0]] if pairs[p] else 0.4 * last[p[1]] / total)
                         for p in zip([None, *w], w))
             assert r.log_score == pytest.approx(score / len(w))
         else:
