@@ -8,7 +8,8 @@ So a document's score is the sum of ``log c(u, w)`` over its pairs less that of
 ``log c(u)``: each is looked up in a count table by a join on its key, then summed
 by document.  A pair that occurs once adds ``log 1 = 0`` and needs no look-up.
 
-A word is known by 32 bits of a hash and a pair by those of both words.
+Words and pairs are known by 64-bit hashes: among ten billion different ones, about
+one in two billion shares its counts with another.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from sessionlake.sources.tables import read_table
 
 #: Text whose pairs a task counts before it passes them on.
 COUNT_BYTES = 4_000_000
+#: Odd factor that tells the first word of a pair from the second.
+_SPREAD = np.uint64(0x9DDFEA08EB382D69)
 #: Spark's setting that drops shuffle files as soon as the query that wrote them ends.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,11 +36,11 @@ cloudpickle.register_pickle_by_value(text)
 
 def _keys(words, single: bool) -> np.ndarray:
     """Key of the word before each word, or of both together; a text's first word follows the word 0."""
-    ids = words.hashes() >> np.uint64(32)
+    ids = words.hashes()
     before = np.concatenate((np.zeros(1, np.uint64), ids[:-1]))[:len(ids)]
     first = words.first[:-1][words.counts > 0]
     before[first] = 0
-    return (before if single else before << np.uint64(32) | ids).view(np.int64)
+    return (before if single else text.mix(before * _SPREAD + ids)).view(np.int64)
 
 
 def _counted(docs: DataFrame, single: bool) -> DataFrame:
