@@ -23,6 +23,22 @@ CONTEXT_CHARS = 40
 _BLOCK = 64
 
 
+#: Characters of an account number (IBAN) by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Account numbers as long as their country's are, so that words after them stay out; other countries' may vary."""
+    known = {n: names.replace(" ", "|") for n, names in _IBAN_LENGTHS.items()}
+    exact = "|".join(rf"(?:{names})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, names in known.items())
+    other = rf"(?!{'|'.join(known.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"
+    return f"(?<![A-Za-z0-9])(?:{exact}|{other})(?![A-Za-z0-9])"
+
+
 def _digits(span: Column) -> Column:
     return F.regexp_replace(span, "[^0-9]", "")
 
@@ -80,8 +96,7 @@ KINDS = (
 )
 #: Kinds beside the plain ones.  Spans of these count only from a score of 0.6.
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", mod97, 0.8,
-         "iban|account|bank"),
+    Kind("iban", _iban_pattern(), mod97, 0.8, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda s: ~s.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, r"social security|\bssn\b", "-"),
 )
