@@ -112,12 +112,12 @@ def _passages(docs: DataFrame, bits: np.ndarray, short: list[int], margin: int)
     return docs.mapInArrow(run, f"doc_id {kind}, start long, passage array<long>, runs array<long>")
 
 
-def _aligned(pairs: DataFrame) -> DataFrame:
+def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
     matched = alignment.matched_words
 
     def run(batches):
         for batch in batches:
-            n = [matched(np.array(a, np.int64), np.array(b, np.int64)) for a, b in
+            n = [matched(np.array(a, np.int64), np.array(b, np.int64), similarity * len(a)) for a, b in
                  zip(batch.column("words").to_pylist(), batch.column("passage").to_pylist())]
             kept = batch.select(["doc_id", "item_id", "start", "item_words"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(n, pa.int64())], [*kept.schema.names, "matched"])
@@ -131,7 +131,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     """Documents that hold a benchmark item, or an edited copy that keeps ``similarity`` of its words in order.
 
     Returns a row for each document and item: ``doc_id``, ``item_id``,
-    ``similarity`` (aligned equal words by words of the item) and ``start`` (word
+    ``similarity`` (words kept in order by words of the item) and ``start`` (word
     at which the passage around the copy begins).  Case and ASCII punctuation
     don't count.  Null texts and texts without words match nothing.  Rows that
     share an id count as one document or item, with its best match.
@@ -157,7 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         pairs = passages.drop("runs").join(met, "key").join(items.drop("runs"), "item_id") \
             .withColumn("item_words", F.size("words").cast("long"))
         share = F.col("matched") / F.col("item_words")
-        leaks = _aligned(pairs).withColumn("similarity", share).where(F.col("similarity") >= similarity) \
+        leaks = _aligned(pairs, similarity).withColumn("similarity", share).where(F.col("similarity") >= similarity) \
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"),
                                               F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"))
         return cut_lineage(leaks, "leaks", keep=True)
