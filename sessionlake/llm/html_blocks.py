@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from html import unescape
 
 #: Elements whose content is not text of the page.
-UNSEEN = frozenset("script style template noscript textarea select title svg iframe object math".split())
+UNSEEN = frozenset("script style template noscript textarea select title svg iframe object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split())
+    "strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr mlabeledtr munder munderover none semantics annotation "
+    "annotation-xml".split())
 #: A new element of these closes an open one of the same kind.
 _SAME = frozenset("li dt dd tr td th option".split())
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""")
