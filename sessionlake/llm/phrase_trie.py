@@ -127,7 +127,7 @@ class PhraseTrie:
         grown = []
         for container, k, n in zip(self.containers, np.split(keys, cuts), np.split(counts, cuts)):
             container.add(k, n)
-            grown += container.burst() if container.hashed > BURST else [container]
+            grown += container.burst() if container.size == container.hashed > BURST else [container]
         self.containers = grown
 
     def spill(self, containers: list[Container], parts: int) -> Iterator[tuple[int, bytes]]:

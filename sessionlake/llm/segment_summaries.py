@@ -60,10 +60,11 @@ def scored(rows: Summaries, among: np.ndarray, one: Summaries, i: int, k: int |
             break
         middle = means[among] @ mean[i]
         reach = deviations[among] @ deviation[i] + rounding * rows.lengths[among]
+        at_least, at_most = (np.clip(bound, -2.0**63, 2.0**63) for bound in (middle - reach, middle + reach))
         floor = low
         if k is not None and len(among) > k:
-            floor = max(low, np.partition(middle - reach, -k)[-k])
-        among = among[(middle + reach >= floor) & (middle - reach <= high)]
+            floor = max(low, np.partition(at_least, -k)[-k])
+        among = among[(at_most >= floor) & (at_least <= high)]
     found = products(rows.vectors[among], one.vectors[i])
     inside = (found >= low) & (found <= high)
     return among[inside], found[inside]
@@ -71,7 +72,7 @@ def scored(rows: Summaries, among: np.ndarray, one: Summaries, i: int, k: int |
 
 def _first(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Where the ``k`` highest scores are, equal ones in the order of their rows."""
-    return np.lexsort((rows, -scores))[:k]
+    return np.lexsort((rows, ~scores))[:k]
 
 
 class _Found:
