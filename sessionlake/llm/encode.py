@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import sys
+from array import array
 from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers.  When half of them are new, the older half goes, so common words stay.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 
 _PROBES = ["A", "the", "Zyxwvut", "unbelievableness", "QqQ"]
+#: Punctuation that often ends a word.
+_MARKS = b".,;:!?)"
 
 
 class WordEncoder:
@@ -19,7 +22,9 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its white-space separated words, so
     each distinct word is encoded once and remembered.  Words of ASCII letters
-    go straight to the tokenizer's model if it takes them in lower case.
+    go straight to the tokenizer's model if it takes them in lower case.  If it
+    cuts punctuation off, such a word with punctuation at its end is the word
+    without it, which is often known already.
     """
 
     def __init__(self, definition: str):
@@ -30,6 +35,10 @@ class WordEncoder:
             raise ValueError("the tokenizer keeps white space; its texts can't be encoded word by word")
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._direct = all(self._whole(w) == self._model(w) for w in _PROBES)
+        self._code = "H" if self.dtype is np.uint16 else "I"
+        ends = [chr(mark) for mark in _MARKS] + [_MARKS.decode()]
+        apart = all(self._whole(w + e) == self._whole(w) + self._whole(e) for w in _PROBES for e in ends)
+        self._marks = _MARKS if apart else b""
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
@@ -39,16 +48,29 @@ class WordEncoder:
     def _model(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
 
+    def _letters(self, word: bytes) -> bytes:
+        """The ids of a word of ASCII letters."""
+        ids = self._known.get(word)
+        if ids is None:
+            ids = self._known[word] = self._older.get(word) or array(self._code, self._model(word.decode())).tobytes()
+        return ids
+
     def _learn(self, words: set[bytes]) -> None:
-        known, dtype = self._known, self.dtype
+        rest, parted = words, []
         if self._direct:
-            tokenize = self.tokenizer.model.tokenize
+            rest = set()
             for w in words:
-                if w.isalpha():
-                    known[w] = np.array([t.id for t in tokenize(w.decode().lower())], dtype).tobytes()
-        rest = [w for w in words if w not in known]
+                core = w.rstrip(self._marks)
+                if not core.isalpha():
+                    rest.add(w)
+                elif len(core) == len(w):
+                    self._letters(w)
+                else:
+                    parted.append((w, self._letters(core), w[len(core):]))
+            rest.update(end for _, _, end in parted if end not in self._known)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype).tobytes()) for w, e in zip(rest, found))
+        self._known.update((w, array(self._code, e.ids).tobytes()) for w, e in zip(rest, found))
+        self._known.update((w, ids + self._known[end]) for w, ids, end in parted)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as bytes of ``dtype``."""
