@@ -19,10 +19,10 @@ from sessionlake.llm.text import mix, slice_hashes
 MAX_WORDS = 3
 BITS = 21
 #: Phrases in a container before it bursts, and in all containers of a task before it spills.
-BURST = 250_000
-HELD = 2_000_000
+BURST = 125_000
+HELD = 1_000_000
 #: Different words that a trie knows before it spills everything and starts anew.
-WORDS = 400_000
+WORDS = 250_000
 #: Bytes of text counted at a time.
 WINDOW = 1_000_000
 #: Partitions over which the phrases that start with the same two words are spread.
