@@ -10,40 +10,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlake.functions.typed_json import id_text, long_number, wall_clock_text
 from sessionlake.operators.documents import stringify_id
 from sessionlake.schemas import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 
 
 def scan_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Every document at ``path``, with the declared schema; no filter, no sort."""
-    if fmt == "jsonl":
+    """Every document at ``path``, with the declared schema; no filter, no sort.
+
+    ``json`` and ``jsonl`` both mean one JSON object a line, as exports have it.
+    """
+    if fmt in ("json", "jsonl"):
         return read_json_lines(spark, path).drop("_raw")
-    return spark.read.schema(DOCUMENT_SCHEMA).format(fmt).load(path)
+    return stringify_id(spark.read.schema(DOCUMENT_SCHEMA).format(fmt).load(path))
 
 
-def _declared_only() -> str:
-    """DDL of the declared fields, in the shape ``from_json`` expects."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DOCUMENT_SCHEMA.fields if f.name != "extra")
+#: How each declared field is read from a line; the other fields hold text or lists of text.
+_TYPED = {"_id": id_text, "user_id": long_number, "start_time": wall_clock_text, "end_time": wall_clock_text}
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON-lines document export with the declared schema, never inferred.
 
-    Each line is kept as ``_raw`` next to the parsed fields.  ``extra`` is the
-    JSON object text of the line's top-level fields outside the schema, NULL
-    when there are none.  A line that is not a JSON object gives NULL fields.
+    Ids, long numbers and dates may be wrapped in type objects, as document
+    stores write them; see :mod:`sessionlake.functions.typed_json`.  Each line is
+    kept as ``_raw`` next to the parsed fields.  ``extra`` is the JSON object text
+    of the line's top-level fields outside the schema, as they are, NULL when
+    there are none.  A line that is not a JSON object gives NULL fields.
     """
-    raw = spark.read.text(path).withColumnRenamed("value", "_raw")
-    parsed = F.from_json(F.col("_raw"), _declared_only(), {"mode": "PERMISSIVE"})
-    fields = F.expr("try_cast(try_parse_json(_raw) as map<string, variant>)")
+    lines = spark.read.text(path).select(
+        F.col("value").alias("_raw"), F.expr("try_cast(try_parse_json(value) as map<string, variant>)").alias("_fields"))
+    plain = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DOCUMENT_SCHEMA.fields
+                      if f.name in DOCUMENT_FIELDS and f.name not in _TYPED)
+    parsed = F.from_json(F.col("_raw"), plain, {"mode": "PERMISSIVE"})
     declared = F.array(*[F.lit(n) for n in DOCUMENT_FIELDS])
-    outside = F.map_filter(fields, lambda k, v: ~F.array_contains(declared, k))
-    extra = F.when(F.size(outside) > 0, F.to_json(outside))
-    return stringify_id(raw.select(
-        *[parsed[n].alias(n) for n in DOCUMENT_FIELDS],
-        extra.alias("extra"),
+    outside = F.map_filter("_fields", lambda k, v: ~F.array_contains(declared, k))
+    return lines.select(
+        *[_TYPED[n](f"_fields['{n}']").alias(n) if n in _TYPED else parsed[n].alias(n) for n in DOCUMENT_FIELDS],
+        F.when(F.size(outside) > 0, F.to_json(outside)).alias("extra"),
         F.col("_raw"),
-    ))
+    )
 
 
 def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
