@@ -39,7 +39,8 @@ def session_durations(replica: DataFrame) -> DataFrame:
     )
 
 
-def _partials(replica: DataFrame) -> DataFrame:
+def daily_sums(replica: DataFrame) -> DataFrame:
+    """Per month label and date: rows, distinct user texts, microseconds of all durations, and rows that have one."""
     return (
         replica.withColumn("_micros", duration_micros_col())
         .groupBy("partition_month", "partition_date")
@@ -54,14 +55,15 @@ def _partials(replica: DataFrame) -> DataFrame:
 
 def daily_partials(replica: DataFrame) -> DataFrame:
     """Per month label and date: rows, distinct user texts, total duration, timed rows."""
-    return _partials(replica).select(
+    return daily_sums(replica).select(
         "partition_month", "partition_date", "sessions", "users",
         _seconds(F.col("_total_micros")).alias("total_duration_seconds"), "timed",
     )
 
 
-def _merged(replica: DataFrame) -> DataFrame:
-    return _partials(replica).groupBy("partition_date").agg(
+def add_by_date(sums: DataFrame) -> DataFrame:
+    """:func:`daily_sums` added up over the labels that share a date."""
+    return sums.groupBy("partition_date").agg(
         F.sum("sessions").alias("sessions"),
         F.sum("users").alias("users"),
         F.sum("_total_micros").alias("_total_micros"),
@@ -71,7 +73,7 @@ def _merged(replica: DataFrame) -> DataFrame:
 
 def merge_daily_partials(replica: DataFrame) -> DataFrame:
     """The per-label partials added up by date (users summed per label, as the mart defines them)."""
-    return _merged(replica).select(
+    return add_by_date(daily_sums(replica)).select(
         "partition_date", "sessions", "users",
         _seconds(F.col("_total_micros")).alias("total_duration_seconds"), "timed",
     )
@@ -84,7 +86,12 @@ def daily_summary(replica: DataFrame, strict: bool = True) -> DataFrame:
     session without a duration weighs as zero.  ``strict``: a date with no
     duration at all fails the query; otherwise its mean is NULL.
     """
-    m = _merged(replica)
+    return summary_of_sums(daily_sums(replica), strict)
+
+
+def summary_of_sums(sums: DataFrame, strict: bool = True) -> DataFrame:
+    """The daily mart from :func:`daily_sums`, kept or fresh."""
+    m = add_by_date(sums)
     mean = _seconds(F.col("_total_micros")) / F.col("sessions")
     if strict:
         # a filter runs even if a caller only counts the rows or leaves out the mean

@@ -68,24 +68,28 @@ def misplaced_rows_by_month(replica: DataFrame) -> DataFrame:
     return replica.where(is_misfiled()).groupBy("partition_month").agg(F.count(F.lit(1)).alias("misplaced_rows"))
 
 
-def quality_report(replica: DataFrame) -> DataFrame:
-    """One row: duplicate_keys (keys held by several rows of a month), misplaced_rows, passed.
+def gate_by_month(replica: DataFrame) -> DataFrame:
+    """Per month label: duplicate_keys (keys held by several of its rows) and misplaced_rows.
 
-    Both totals come from one scan and one aggregation by (month, session):
-    a key in three rows counts once, while misfiled rows count one by one.
+    Both come from one scan and one aggregation by (month, session): a key in
+    three rows counts once, while misfiled rows count one by one.
     """
     per_key = replica.groupBy("partition_month", "session_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_misfiled()).alias("misfiled")
     )
-    totals = per_key.agg(
-        F.count_if(F.col("rows") > 1).alias("duplicate_keys"),
-        F.coalesce(F.sum("misfiled"), F.lit(0)).cast("long").alias("misplaced_rows"),
-    )
-    return totals.select(
-        "duplicate_keys",
-        "misplaced_rows",
-        ((F.col("duplicate_keys") == 0) & (F.col("misplaced_rows") == 0)).alias("passed"),
-    )
+    return per_key.groupBy("partition_month").agg(
+        F.count_if(F.col("rows") > 1).alias("duplicate_keys"), F.sum("misfiled").alias("misplaced_rows"))
+
+
+def report_of_months(months: DataFrame) -> DataFrame:
+    """One row: duplicate_keys, misplaced_rows and passed, from :func:`gate_by_month`, kept or fresh."""
+    totals = months.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("duplicate_keys", "misplaced_rows")])
+    return totals.withColumn("passed", (F.col("duplicate_keys") == 0) & (F.col("misplaced_rows") == 0))
+
+
+def quality_report(replica: DataFrame) -> DataFrame:
+    """The gate's one-row report over the whole replica."""
+    return report_of_months(gate_by_month(replica))
 
 
 def _label_is_month(label: str | None) -> bool:

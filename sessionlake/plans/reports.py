@@ -31,6 +31,7 @@ from sessionlake.plans.marts import refresh_device_usage as _refresh_devices
 from sessionlake.plans.marts import refresh_each, touched_dates_summary
 from sessionlake.plans.replication import load_batch, replicate, report_frame
 from sessionlake.plans.repair import repair_in_place
+from sessionlake.plans.restatements import replay_with_restatements
 from sessionlake.plans.sequence import replay_daily_runs, run_log
 from sessionlake.runtime import cut_lineage, new_work_dir
 from sessionlake.schemas import DAILY_SUMMARY_SCHEMA, DEVICE_USAGE_SCHEMA, DOCUMENT_SCHEMA, QUALITY_REPORT_SCHEMA
@@ -430,6 +431,13 @@ def replica_month_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_log(spark, state_path)
 
 
+def daily_summary_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates whose daily figures each run of the daily sequence changed, with the figures before and after."""
+    root = new_work_dir(spark, "restatements")
+    import_replica(spark, tables_dir, f"{root}/replica")
+    return replay_with_restatements(spark, _docs(spark, tables_dir), _changes(spark, tables_dir), root)
+
+
 # --- marts ---------------------------------------------------------------------
 
 def _marts_copy(spark, tables_dir):

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,11 @@ def run_log(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame, replica_path: str,
-                      state_path: str) -> list[str]:
-    """Run the daily sequence into ``replica_path``; returns the labels of the runs performed."""
+                      state_path: str, after_run: Callable[[int, dt.date | None], None] = lambda run, day: None) -> list[str]:
+    """Run the daily sequence into ``replica_path``; returns the labels of the runs performed.
+
+    ``after_run`` is called with each run's number and day before the run counts as completed.
+    """
     files = Files(spark, state_path)
     done_dir = f"{state_path.rstrip('/')}/runs"
 
@@ -75,6 +79,7 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
         return files.exists(f"{done_dir}/{label}")
 
     def mark(label: str, run: int, day: dt.date | None, changes: list[dict]) -> None:
+        after_run(run, day)
         entry = {"run": run, "run_date": day and day.isoformat(), "changes": changes}
         files.write_text(f"{done_dir}/{label}", json.dumps(entry))
 
