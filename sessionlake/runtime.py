@@ -111,6 +111,10 @@ class Files:
         if not self._fs.rename(self._p(src), self._p(dst)):
             raise OSError(f"rename failed: {src} -> {dst}")
 
+    def rename_new(self, src: str, dst: str) -> bool:
+        """Rename unless ``dst`` exists; whether it was done."""
+        return not self.exists(dst) and bool(self._fs.rename(self._p(src), self._p(dst)))
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._p(path), True)
 

@@ -7,12 +7,15 @@ kept, as JSON object text, in ``extra``.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.functions.typed_json import id_text, long_number, wall_clock_text
 from sessionlake.operators.documents import stringify_id
 from sessionlake.schemas import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
+from sessionlake.sources.commit import ConflictError, live_folders, new_run_id, publish, run_dir, version
 
 
 def scan_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -55,3 +58,30 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Bulk-append documents to the folder at ``path``; existing files are never rewritten."""
     df.select(*[f.name for f in DOCUMENT_SCHEMA.fields]).write.mode("append").format(fmt).save(path)
+
+
+def append_once(df: DataFrame, path: str, token: str) -> bool:
+    """Append a batch of documents to the table at ``path`` unless one with this token is there; whether it was.
+
+    The batch and its token appear together once all rows are written, so a
+    stopped append shows nothing and can be sent again.  Only the token decides:
+    equal rows within a batch, or in batches with other tokens, all stay.  Read the
+    table with :func:`scan_appended`.
+    """
+    spark, name = df.sparkSession, f"token={quote(token, safe='')}"
+    seen = version(spark, path)
+    if name in live_folders(spark, path):
+        return False
+    run = new_run_id()
+    df.select(*[f.name for f in DOCUMENT_SCHEMA.fields]).write.parquet(f"{run_dir(path, run)}/{name}")
+    try:
+        publish(spark, path, run, replaced=[name], seen=seen)
+    except ConflictError:
+        return False
+    return True
+
+
+def scan_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All documents of the completed appends at ``path``."""
+    folders = [folder for paths in live_folders(spark, path).values() for folder in paths]
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], DOCUMENT_SCHEMA)

@@ -60,11 +60,13 @@ def list_months(replica: DataFrame) -> DataFrame:
     return replica.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_months(df: DataFrame, path: str, append: list[str] = (), drop_others: bool = False) -> list[str]:
+def write_months(df: DataFrame, path: str, append: list[str] = (), drop_others: bool = False,
+                 seen: int | None = None) -> list[str]:
     """Replace the months that ``df`` has rows for, or add to those in ``append``; returns the labels written.
 
     Other months stay untouched, or go with ``drop_others``.  Readers see all of the change or nothing
-    of it, and a failure while computing ``df`` leaves the replica as it was.
+    of it, and a failure while computing ``df`` leaves the replica as it was.  If ``df`` was computed from
+    version ``seen`` and another writer has changed one of its months since, a ``ConflictError`` is raised.
     """
     spark = df.sparkSession
     run = new_run_id()
@@ -77,5 +79,6 @@ def write_months(df: DataFrame, path: str, append: list[str] = (), drop_others:
     )
     names = [d for d in Files(spark, path).list_dirs(folder) if d.startswith(f"{PARTITION}=")]
     added = [n for n in names if _label(n) in append]
-    publish(spark, path, run, replaced=[n for n in names if n not in added], added=added, drop_others=drop_others)
+    publish(spark, path, run, replaced=[n for n in names if n not in added], added=added, drop_others=drop_others,
+            seen=seen)
     return sorted(_label(n) for n in names)
