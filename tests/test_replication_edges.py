@@ -134,7 +134,7 @@ def test_readers_see_all_of_a_write_or_nothing(spark, monkeypatch):
     assert payloads(scan_replica(spark, path)) == ["{}"] * 2
     names = ["partition_month=2025-01", "partition_month=2025-02"]
     with monkeypatch.context() as m:
-        m.setattr(Files, "rename", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        m.setattr(Files, "rename_new", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
         with pytest.raises(OSError):
             publish(spark, path, "stopped", names)
     assert payloads(scan_replica(spark, path)) == ["{}"] * 2
