@@ -32,11 +32,14 @@ def _row_hash(data: Column) -> Column:
     return F.xxhash64(*values, *[v.isNull() for v in values])
 
 
+def value_hash() -> Column:
+    """Hash of a replica row's values, with the payload taken as parsed JSON: key order plays no part."""
+    return _row_hash(F.coalesce(F.to_json(F.try_parse_json("data")), "data"))
+
+
 def _hashed(rows: DataFrame, prefix: str) -> DataFrame:
     # Only keys and hashes cross the shuffle, not the payloads.
-    as_written = F.col("data")
-    parsed = F.coalesce(F.to_json(F.try_parse_json("data")), "data")
-    return rows.select(*KEYS, _row_hash(as_written).alias(f"{prefix}_text"), _row_hash(parsed).alias(f"{prefix}_value"))
+    return rows.select(*KEYS, _row_hash(F.col("data")).alias(f"{prefix}_text"), value_hash().alias(f"{prefix}_value"))
 
 
 def month_changes(target: DataFrame, batch: DataFrame) -> DataFrame:

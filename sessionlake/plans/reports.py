@@ -32,7 +32,8 @@ from sessionlake.plans.marts import refresh_each, touched_dates_summary
 from sessionlake.plans.replication import load_batch, replicate, report_frame
 from sessionlake.plans.repair import repair_in_place
 from sessionlake.plans.restatements import replay_with_restatements
-from sessionlake.plans.sequence import replay_daily_runs, run_log
+from sessionlake.plans.sequence import replay_daily_runs, run_log, run_versions
+from sessionlake.plans.versions import version_changes
 from sessionlake.runtime import cut_lineage, new_work_dir
 from sessionlake.schemas import DAILY_SUMMARY_SCHEMA, DEVICE_USAGE_SCHEMA, DOCUMENT_SCHEMA, QUALITY_REPORT_SCHEMA
 from sessionlake.sources.documents import append_documents, scan_documents
@@ -431,6 +432,13 @@ def replica_month_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_log(spark, state_path)
 
 
+def replica_version_changes(spark: SparkSession, tables_dir: str, older_run: int = 0, newer_run: int | None = None) -> DataFrame:
+    """Rows that the replica gained or changed between two runs of the daily sequence (by default the first and last)."""
+    replica_path, state_path = _daily_runs(spark, tables_dir)
+    versions = run_versions(spark, state_path)
+    return version_changes(spark, replica_path, versions[older_run], versions[max(versions) if newer_run is None else newer_run])
+
+
 def daily_summary_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dates whose daily figures each run of the daily sequence changed, with the figures before and after."""
     root = new_work_dir(spark, "restatements")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sessionlake.operators.changes import apply_document_changes
 from sessionlake.plans.replication import loadable, merge_batch, prepared_winners, replicate
 from sessionlake.runtime import Files, cut_lineage, scratch
+from sessionlake.sources.commit import version
 
 log = logging.getLogger("sessionlake")
 
@@ -66,6 +67,14 @@ def run_log(spark: SparkSession, state_path: str) -> DataFrame:
     return spark.createDataFrame(rows, RUN_LOG_SCHEMA)
 
 
+def run_versions(spark: SparkSession, state_path: str) -> dict[int, int]:
+    """The version of the replica that each completed run left, by the run's number."""
+    folder = f"{state_path.rstrip('/')}/runs"
+    files = Files(spark, folder)
+    entries = [json.loads(files.read_text(f"{folder}/{name}")) for name in files.list_files(folder)]
+    return {e["run"]: e["version"] for e in sorted(entries, key=lambda e: e["run"])}
+
+
 def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame, replica_path: str,
                       state_path: str, after_run: Callable[[int, dt.date | None], None] = lambda run, day: None) -> list[str]:
     """Run the daily sequence into ``replica_path``; returns the labels of the runs performed.
@@ -80,7 +89,8 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
 
     def mark(label: str, run: int, day: dt.date | None, changes: list[dict]) -> None:
         after_run(run, day)
-        entry = {"run": run, "run_date": day and day.isoformat(), "changes": changes}
+        entry = {"run": run, "run_date": day and day.isoformat(), "changes": changes,
+                 "version": version(spark, replica_path)}
         files.write_text(f"{done_dir}/{label}", json.dumps(entry))
 
     performed = []

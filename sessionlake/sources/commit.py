@@ -64,10 +64,10 @@ def _runs(files: Files, root: str, number: int) -> dict[str, list[str]]:
     return json.loads(files.read_text(_list_path(root, number))) if number else {}
 
 
-def live_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Full paths of the live folders of the table at ``root``, by folder name."""
+def live_folders(spark: SparkSession, root: str, number: int | None = None) -> dict[str, list[str]]:
+    """Full paths of the live folders of the table at ``root``, by folder name, now or in version ``number``."""
     files = Files(spark, root)
-    live = _runs(files, root, _newest_list(files, root))
+    live = _runs(files, root, _newest_list(files, root) if number is None else number)
     return {name: [f"{run_dir(root, run)}/{name}" for run in runs] for name, runs in live.items()}
 
 

@@ -28,18 +28,19 @@ def _label(folder: str) -> str:
     return unquote(folder.removeprefix(f"{PARTITION}="))
 
 
-def month_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The live folders of each month label at ``path`` (no Spark job)."""
-    return {_label(name): paths for name, paths in live_folders(spark, path).items()}
+def month_folders(spark: SparkSession, path: str, version: int | None = None) -> dict[str, list[str]]:
+    """The folders of each month label at ``path``, live now or in an older version (no Spark job)."""
+    return {_label(name): paths for name, paths in live_folders(spark, path, version).items()}
 
 
-def scan_replica(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
+def scan_replica(spark: SparkSession, path: str, months: list[str] | None = None, version: int | None = None) -> DataFrame:
     """All rows of the replica at ``path``, or only those under the given labels.
 
+    ``version`` reads the rows as they were after that change (0: before the first).
     A missing or empty replica gives an empty frame; labels without a folder
     add nothing.  Folders of other months are never listed or read.
     """
-    folders = month_folders(spark, path)
+    folders = month_folders(spark, path, version)
     wanted = [p for label, paths in folders.items() if months is None or label in months for p in paths]
     if not wanted:
         return empty_replica(spark)
