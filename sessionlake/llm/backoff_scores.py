@@ -1,15 +1,15 @@
-"""Score documents by a bigram language model of the whole corpus, with stupid backoff.
-
-A word ``w`` after ``u`` scores ``log(c(u, w) / c(u))``.  Stupid backoff turns to
-the count of ``w`` alone only for a pair that never occurs; as the documents scored
-are those counted, each of their pairs occurs at least once, and none is backed off.
-
-So a document's score is the sum of ``log c(u, w)`` over its pairs less that of
-``log c(u)``: each is looked up in a count table by a join on its key, then summed
-by document.  A pair that occurs once adds ``log 1 = 0`` and needs no look-up.
-
-Words and pairs are known by 64-bit hashes: among ten billion different ones, about
-one in two billion shares its counts with another.
+"""Score documents by a word-pair language model of all other documents, with stupid backoff.
+
+A word ``w`` after ``u`` scores ``c(u, w) / c(u)``, or ``0.4 * c(w) / N`` if no
+other document has the pair.  A document's own words are taken off the counts
+first: otherwise it would have foretold itself, and rare nonsense best of all.
+
+Counts are tables keyed by 64-bit hashes: among ten billion different words or
+pairs, about one in two billion shares its counts with another.  Every document
+gives its pairs, each once with how often it has it, and they are joined to the
+table of pairs and summed by document.  Tasks know the counts of single words: a
+fixed number of the most common ones is broadcast, and those of rarer words are
+joined to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,11 @@ from sessionlake.llm import text
 from sessionlake.runtime import cut_lineage, scratch
 from sessionlake.sources.tables import read_table
 
-#: Text whose pairs a task counts before it passes them on.
+#: Factor of each step back to a shorter history.
+BACKOFF = 0.4
+#: Most common words whose counts every task holds, 16 bytes each.
+COMMON_WORDS = 500_000
+#: Text whose words or pairs a task counts before it passes them on.
 COUNT_BYTES = 4_000_000
 #: Odd factor that tells the first word of a pair from the second.
 _SPREAD = np.uint64(0x9DDFEA08EB382D69)
@@ -34,63 +38,130 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 cloudpickle.register_pickle_by_value(text)
 
 
-def _keys(words, single: bool) -> np.ndarray:
-    """Key of the word before each word, or of both together; a text's first word follows the word 0."""
+def _word_keys(words) -> tuple[np.ndarray, np.ndarray]:
+    """Key of each word, and of the word before it: 0 for the first word of a text."""
     ids = words.hashes()
     before = np.concatenate((np.zeros(1, np.uint64), ids[:-1]))[:len(ids)]
-    first = words.first[:-1][words.counts > 0]
-    before[first] = 0
-    return (before if single else text.mix(before * _SPREAD + ids)).view(np.int64)
+    before[words.first[:-1][words.counts > 0]] = 0
+    return ids, before
 
 
-def _counted(docs: DataFrame, single: bool) -> DataFrame:
-    """``key`` and ``n``: how often each occurs, already added up within large pieces of text."""
-    passes, plain, keys = text.text_passes, text.plain_words, _keys
+def _pair_keys(ids: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return text.mix(before * _SPREAD + ids)
+
+
+def _counted(docs: DataFrame, pairs: bool) -> DataFrame:
+    """``key`` and ``n`` of all words or pairs, already added up within large pieces of text.
+
+    Among the words, key 0 counts the texts that have any.
+    """
+    passes, plain, word_keys, pair_keys = text.text_passes, text.plain_words, _word_keys, _pair_keys
 
     def run(batches):
         for _, texts in passes(batches, pass_bytes=COUNT_BYTES):
-            found, n = np.unique(keys(plain(texts), single), return_counts=True)
+            ids, before = word_keys(plain(texts))
+            found, n = np.unique(pair_keys(ids, before) if pairs else np.concatenate((ids, before[before == 0])),
+                                 return_counts=True)
             for at in range(0, len(found), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(found[at:at + 100_000]), pa.array(n[at:at + 100_000])],
-                                                 ["key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found[at:at + 100_000].view(np.int64)),
+                                                  pa.array(n[at:at + 100_000])], ["key", "n"])
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _exploded(docs: DataFrame, single: bool) -> DataFrame:
-    """``doc_id`` and ``key`` for every word."""
-    passes, plain, keys = text.text_passes, text.plain_words, _keys
-
-    def run(batches):
-        for batch, texts in passes(batches):
-            words = plain(texts)
-            found = keys(words, single)
-            owner = np.repeat(np.arange(len(texts)), words.counts)
-            ids = batch.column("doc_id")
-            for at in range(0, len(found), 100_000):
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(owner[at:at + 100_000])), pa.array(found[at:at + 100_000])], ["doc_id", "key"])
-
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long")
+def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Counts of ``keys`` in a table of sorted keys and their counts; 0 for others."""
+    known, n = table
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, n[at], 0)
 
 
-def _summed(docs: DataFrame, single: bool, name: str) -> DataFrame:
-    """Sum of the logarithms of each document's counts, and how many were looked up; the counts are dropped again."""
-    with scratch(docs.sparkSession):
-        counts = _counted(docs, single)
-        logs = cut_lineage((counts if single else counts.where("n > 1")).select("key", F.log("n").alias("log")), "counts")
-        found = _exploded(docs, single).join(logs.hint("shuffle_hash"), "key").groupBy("doc_id") \
-            .agg(F.sum("log").alias(name), F.count("*").alias(f"{name}_n"))
-        return cut_lineage(found, name, outer=True)
+def _with_rare_counts(docs: DataFrame, words: DataFrame, common) -> DataFrame:
+    """Add to each text the keys and counts of its words that are not among the common ones.
 
+    Texts are known by their hash, so copies are looked up once.  A word that
+    occurs once has no count in other documents and is left out.
+    """
+    passes, plain, word_keys, look_up = text.text_passes, text.plain_words, _word_keys, _look_up
 
-def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Mean log score of each document's words under the counts of all documents.
+    def run(batches):
+        for batch, texts in passes(batches):
+            words_ = plain(texts)
+            ids = word_keys(words_)[0]
+            rare = look_up(ids, common.value) == 0
+            owner = np.repeat(np.arange(len(texts)), words_.counts)[rare]
+            yield pa.RecordBatch.from_arrays([batch.column("text_hash").take(pa.array(owner)),
+                                              pa.array(ids[rare].view(np.int64))], ["text_hash", "key"])
+
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    found = hashed.select("text_hash", "text").mapInArrow(run, "text_hash long, key long").distinct() \
+        .join(words.where("n > 1"), "key").groupBy("text_hash") \
+        .agg(F.collect_list(F.struct("key", "n")).alias("rare"))
+    listed = cut_lineage(found.select("text_hash", F.col("rare.key").alias("rare_keys"), F.col("rare.n").alias("rare_n")), "rare-words")
+    return hashed.join(listed, "text_hash", "left").drop("text_hash")
+
+
+def _exploded(docs: DataFrame, common, total: int, texts_with_words: int) -> DataFrame:
+    """What the sum over pairs needs, in rows of ``doc_id``, ``key``, ``own``, ``value`` and ``words``.
+
+    For each document one row gives its ``words`` and, as ``value``, its score
+    if every pair backs off.  The others give each pair that another document
+    may have: how often it is its ``own``, and the ``value`` to take off for each
+    once the logarithm of its count elsewhere is added.
+    """
+    passes, plain, word_keys, pair_keys, look_up, mix = \
+        text.text_passes, text.plain_words, _word_keys, _pair_keys, _look_up, text.mix
+    back = BACKOFF
 
-    Returns ``doc_id``, ``n_words``, ``n_known_pairs`` (that needed no backoff: all),
-    ``log_score`` (natural logarithm, a mean over the words) and ``perplexity``.
-    A text without words, or null, has no words and null scores.  Rows with the
-    same id are scored together.
+    def run(batches):
+        for batch, texts in passes(batches):
+            words = plain(texts)
+            ids, before = word_keys(words)
+            owner = np.repeat(np.arange(len(texts)), words.counts)
+            place = mix(owner.astype(np.uint64) + np.uint64(1))  # tells equal words of different texts apart
+            _, same, own = np.unique(ids ^ place, return_inverse=True, return_counts=True)
+            n = look_up(ids, common.value)
+            if "rare_keys" in batch.schema.names:
+                keys, first = np.unique(batch.column("rare_keys").flatten().to_numpy().view(np.uint64), return_index=True)
+                n = np.maximum(n, look_up(ids, (keys, batch.column("rare_n").flatten().to_numpy()[first])))
+            elsewhere = np.maximum(n - own[same], 0)
+            others = np.log(np.maximum(total - words.counts, 1))
+            alone = np.log(back) + np.log(np.maximum(elsewhere, back)) - others[owner]
+            history = np.concatenate((np.zeros(1, np.int64), elsewhere[:-1]))[:len(ids)]
+            history[before == 0] = texts_with_words - 1
+            likely = np.flatnonzero((elsewhere > 0) & (history > 0))
+            pairs = pair_keys(ids[likely], before[likely])
+            _, once, times = np.unique(pairs ^ place[likely], return_index=True, return_counts=True)
+            value = (np.log(history[likely[once]]) + alone[likely[once]]).astype(np.float32)
+            rows = np.arange(len(texts))
+            spread = mix(rows.astype(np.uint64) + (ids[0] if len(ids) else np.uint64(0)))
+            columns = [np.concatenate(c) for c in (
+                (rows, owner[likely[once]]), (spread.view(np.int64), pairs[once].view(np.int64)),
+                (np.zeros(len(rows), np.int32), times.astype(np.int32)),
+                (np.bincount(owner, alone, len(rows)).astype(np.float32), value),
+                (words.counts.astype(np.int64), np.zeros(len(once), np.int64)))]
+            doc_ids = batch.column("doc_id")
+            for at in range(0, len(columns[0]), 100_000):
+                of, *rest = (c[at:at + 100_000] for c in columns)
+                yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(of)), *map(pa.array, rest)],
+                                                 ["doc_id", "key", "own", "value", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {kind}, key long, own int, value float, words long")
+
+
+def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    common_words: int = COMMON_WORDS) -> DataFrame:
+    """Mean log score of each document's words under the counts of all other documents.
+
+    Returns ``doc_id``, ``n_words``, ``n_known_pairs`` (that another document
+    has), ``log_score`` (natural logarithm, a mean over the words) and
+    ``perplexity``.  A word that no other document has counts as 0.4 of one.  A
+    text without words, or null, has no words and null scores.  Every row is a
+    document of its own, so a repeated one is foretold by its copies; the scores
+    of rows with the same id are averaged over all their words.
     """
     spark = docs.sparkSession
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
@@ -98,13 +169,27 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark.conf.set(_CLEANUP, "true")
     try:
         with scratch(spark):
-            firsts, pairs = _summed(chosen, True, "firsts"), _summed(chosen, False, "pairs")
-            score = (F.coalesce("pairs", F.lit(0.0)) - F.col("firsts")) / F.col("firsts_n")
-            words = F.coalesce("firsts_n", F.lit(0))
-            scored = chosen.select("doc_id").distinct().join(firsts, "doc_id", "left").join(pairs, "doc_id", "left") \
-                .select("doc_id", words.alias("n_words"), words.alias("n_known_pairs"),
-                        score.alias("log_score"), F.exp(-score).alias("perplexity"))
-            return cut_lineage(scored, "backoff-scores", keep=True)
+            words = cut_lineage(_counted(chosen, pairs=False), "word-counts")
+            total, texts, different = words.agg(F.sum(F.when(F.col("key") != 0, F.col("n"))),
+                                                F.max(F.when(F.col("key") == 0, F.col("n"))), F.count("*")).first()
+            top = words.where("key != 0").orderBy(F.desc("n"), "key").limit(common_words).toArrow()
+            keys = top["key"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            common = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy()[order]))
+            if different - 1 > common_words:
+                chosen = _with_rare_counts(chosen, words, common)
+            pairs = cut_lineage(_counted(chosen, pairs=True).where("n > 1"), "pair-counts")
+            elsewhere = F.col("n") - F.col("own")
+            known = (F.col("own") > 0) & (elsewhere > 0)
+            score = F.when(F.col("own") == 0, F.col("value").cast("double")) \
+                .when(known, F.col("own") * (F.log(elsewhere) - F.col("value")))
+            scored = _exploded(chosen, common, total or 0, texts or 0).join(pairs.hint("shuffle_hash"), "key", "left") \
+                .groupBy("doc_id").agg(F.sum("words").alias("n_words"),
+                                       F.coalesce(F.sum(F.when(known, F.col("own"))), F.lit(0)).alias("n_known_pairs"),
+                                       F.sum(score).alias("score"))
+            mean = F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words"))
+            return cut_lineage(scored.select("doc_id", "n_words", "n_known_pairs", mean.alias("log_score"),
+                                             F.exp(-mean).alias("perplexity")), "backoff-scores", keep=True)
     finally:
         if before is None:
             spark.conf.unset(_CLEANUP)
@@ -113,5 +198,5 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language-model scores of ``documents`` under the bigram counts of all of them."""
+    """Language-model scores of each of ``documents`` under the word pairs of all others."""
     return score_documents(read_table(spark, tables_dir, "documents"))

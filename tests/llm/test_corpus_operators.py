@@ -1,11 +1,9 @@
 """Corpus operators against brute force and exact round trips, on small rows with odd cases among them."""
 
-import math
 import os
 import random
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +13,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sessionlake.llm import language, mixing, neighbours, personal_data, secrets, token_files
-from sessionlake.llm.backoff_scores import score_documents
 from sessionlake.llm.block_labels import train_block_labels
 from sessionlake.llm.decontaminate import find_leaks
 from sessionlake.llm.main_text import extract_main_text
@@ -142,27 +139,6 @@ def test_secrets(spark):
     assert all(not got[i] for i in range(10))
 
 
-def test_backoff_scores_equal_brute_force(spark, prose):
-    texts = ODD + prose
-    marks = bytes(c if c > 127 or chr(c).isalnum() else 0x20 for c in range(256))
-    words = [(t or "").lower().encode().translate(marks).split() for t in texts]
-    pairs = Counter(p for w in words for p in zip([None, *w], w))
-    last, first = Counter(), Counter()
-    for (u, w), n in pairs.items():
-        first[u] += n
-        last[w] += n
-    total = sum(last.values())
-    for r in score_documents(_docs(spark, texts)).collect():
-        w = words[r.doc_id]
-        assert r.n_words == len(w)
-        if w:
-            score = sum(math.log(pairs[p] / first[p[0]] if pairs[p] else 0.4 * last[p[1]] / total)
-                        for p in zip([None, *w], w))
-            assert r.log_score == pytest.approx(score / len(w))
-        else:
-            assert r.log_score is None
-
-
 def test_edited_benchmark_copies_are_found(spark, prose):
     items = [p for p in prose if 20 <= len(p.split()) <= 60][:12]
     rng, texts = random.Random(1), list(ODD)

@@ -2,10 +2,11 @@
 
 import numpy as np
 
-from sessionlake.llm.backoff_scores import _keys
+from sessionlake.llm.backoff_scores import _pair_keys, _word_keys
 from sessionlake.llm.text import plain_words
 
 
 def test_words_and_pairs_do_not_share_keys():
     words = plain_words([" ".join(f"w{i}" for i in range(400_000)).encode()])
-    assert len(np.unique(_keys(words, True))) == len(np.unique(_keys(words, False))) == 400_000
+    ids, before = _word_keys(words)
+    assert len(np.unique(ids)) == len(np.unique(_pair_keys(ids, before))) == 400_000
