@@ -9,6 +9,8 @@ many pieces of text at a time.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 #: Letters after which a parse starts anew, so that a long text fills many lanes.
@@ -56,21 +58,42 @@ def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
 
 
 class LetterCodes:
-    """Small numbers for the letters of the samples: 0 is a gap between words, the last an unknown letter."""
+    """Codes from 1 to ``CODES`` for the letters of the samples; 0 is a gap between words, the last an unknown letter.
+
+    If there are more letters than codes, the rarer ones take two codes each, a
+    leading one that no other letter has by itself and any second one.  So up to
+    ``CODES`` squared letters are told apart, and tables stay narrow.
+    """
+
+    CODES = 253
 
     def __init__(self, samples: list[str]):
-        known = sorted({c for s in samples for c in s.lower() if c.isalpha()})[:253]
-        self.count = len(known) + 2
+        counts = Counter(c for s in samples for c in s.lower() if c.isalpha())
+        known = sorted(sorted(counts), key=counts.get, reverse=True)[:self.CODES**2]
+        leading = max(0, -(-(len(known) - self.CODES) // (self.CODES - 1)))
+        single = min(len(known), self.CODES - leading)
+        self.count = min(len(known), self.CODES) + 2
         self.table = np.fromiter((self.count - 1 if chr(i).isalpha() else 0 for i in range(0x110000)), np.uint8, 0x110000)
-        self.table[[ord(c) for c in known]] = range(1, len(known) + 1)
+        self.table[[ord(c) for c in known[:single]]] = range(1, single + 1)
+        self.second = np.zeros(0x110000 if leading else 0, np.uint8)
+        for i, c in enumerate(known[single:]):
+            self.table[ord(c)] = single + 1 + i // self.CODES
+            self.second[ord(c)] = 1 + i % self.CODES
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all texts in lower case, with one gap for each run of other characters, and where texts begin."""
         lower = [t.lower() + "\n" for t in texts]
-        codes = self.table[np.frombuffer("".join(lower).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        letters = np.frombuffer("".join(lower).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = self.table[letters]
+        begins = np.concatenate(([0], np.cumsum([len(t) for t in lower])))
+        if len(self.second):
+            second = self.second[letters]
+            places = np.concatenate(([0], np.cumsum(1 + (second > 0))))
+            codes = np.repeat(codes, np.diff(places))
+            codes[places[1:][second > 0] - 1] = second[second > 0]
+            begins = places[begins]
         keep = codes > 0
         keep[1:] |= codes[:-1] > 0
-        begins = np.concatenate(([0], np.cumsum([len(t) for t in lower])))
         return codes[keep], np.concatenate(([0], np.cumsum(keep)))[begins]
 
 
@@ -81,7 +104,14 @@ class LanguageModel:
         self.languages = sorted(samples)
         self.codes = LetterCodes(list(samples.values()))
         sample_codes = [self.codes.encode([samples[name]])[0].tolist() for name in self.languages]
-        self.tables = [suffix_automaton(c, self.codes.count) for c in sample_codes]
+        # each language's table has a column for each code of its own sample, and one for all others
+        self.columns, self.tables = [], []
+        for c in sample_codes:
+            own = np.unique(c)
+            column = np.full(self.codes.count, len(own), np.uint8)
+            column[own] = range(len(own))
+            self.columns.append(column)
+            self.tables.append(suffix_automaton(column[c].tolist(), len(own) + 1))
         self.phrase_bits = np.array([np.log2(max(len(c), 2)) for c in sample_codes])
 
     def parts(self) -> dict:
@@ -107,21 +137,23 @@ class LanguageModel:
         start, owner = start[order], owner[order]
         active = np.searchsorted(-length[order], -np.arange(PIECE))  # pieces that have a letter at each place
         phrases = np.zeros((len(texts), len(self.languages)))
-        codes = codes.astype(np.uint32)
-        for k, table in enumerate(self.tables):
+        for k, (table, column) in enumerate(zip(self.tables, self.columns)):
+            own = column.astype(np.uint32)[codes]
             state, breaks = np.zeros(len(start), np.uint32), np.ones(len(start), np.uint32)
             for place in range(PIECE):
                 n = active[place]
                 if not n:
                     break
-                step = table[state[:n] + codes[start[:n] + place]]
+                step = table[state[:n] + own[start[:n] + place]]
                 breaks[:n] += step >> np.uint32(31)
                 np.bitwise_and(step, ~_BREAK, out=state[:n])
             phrases[:, k] = np.bincount(owner, breaks, len(texts))
         return phrases * self.phrase_bits, sizes
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Cheapest language and confidence of each text; ``und`` and 0 for a text without a letter."""
+        """Cheapest language and confidence of each text; ``und`` and 0 for a text without a letter, or without languages."""
+        if not self.languages:
+            return ["und"] * len(texts), np.zeros(len(texts))
         bits, sizes = self.costs(texts)
         ranked = np.sort(bits, axis=1)
         second = ranked[:, 1] if bits.shape[1] > 1 else sizes * self.phrase_bits[0]

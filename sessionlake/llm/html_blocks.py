@@ -18,7 +18,14 @@ INLINE = frozenset(
     "annotation-xml".split())
 #: A new element of these closes an open one of the same kind.
 _SAME = frozenset("li dt dd tr td th option".split())
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""")
+#: A tag up to its end, or as far as it could be one: the last group tells whether it ends.  Quotes enclose values only.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*)((?:[^=<>]|=\s*+(?:"[^"]*"|'[^']*')?)*+)(>?)""")
+#: The same without regard to quotes.
+_BARE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)(>?)")
+#: Words that make a class tell a page's state, such as ``has-sidebar`` or ``comments-open``, not what an element is.
+_STATES = frozenset("has no with without is enabled disabled open opened closed collapsed expanded fixed sticky".split())
+#: Elements that hold the whole page; their classes say nothing about a part of it.
+_WHOLE = frozenset(("html", "body"))
 _NAMED = re.compile(r"""(?:^|[\s"'])(class|id|role|hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -38,15 +45,21 @@ def _marks(name: str, attributes: str) -> list[str]:
         value = (m[2] or m[3] or m[4] or "").lower()
         if m[1].lower() == "hidden" or m[1].lower() == "style" and re.search(r"display\s*:\s*none", value):
             marks.append(".hidden")
-        elif m[1].lower() != "style":
-            marks += ["." + w for w in _WORD.findall(value)]
+        elif m[1].lower() != "style" and name not in _WHOLE:
+            for part in value.split():
+                words = _WORD.findall(part)
+                marks += ["." + w for w in words] if _STATES.isdisjoint(words) else []
     return marks
 
 
 def blocks(html: str) -> list[Block]:
-    """Blocks in page order, references decoded and white space turned into single spaces; empty ones are left out."""
+    """Blocks in page order, references decoded and white space turned into single spaces; empty ones are left out.
+
+    What encloses a ``main`` element doesn't count as enclosing its blocks: a
+    page's main part belongs to no menu, form or sidebar around it.
+    """
     found: list[Block] = []
-    open_: list[tuple[str, list[str]]] = []
+    open_: list[tuple[str, list[str], Counter[str] | None]] = []
     inside: Counter[str] = Counter()
     parts: list[tuple[str, bool]] = []
 
@@ -58,13 +71,17 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
 
     def close(name: str) -> None:
+        nonlocal inside
         while True:
-            last, marks = open_.pop()
-            inside.subtract(marks)
+            last, marks, around = open_.pop()
+            if around is None:
+                inside.subtract(marks)
+            else:
+                inside = around
             if last == name:
                 return
 
-    at, size = 0, len(html)
+    at, size, again = 0, len(html), 0
     while at < size:
         begin = html.find("<", at)
         if begin < 0:
@@ -81,8 +98,10 @@ def blocks(html: str) -> list[Block]:
             end = html.find(">", begin)
             at = size if end < 0 else end + 1
             continue
-        tag = _TAG.match(html, begin)
-        if not tag:
+        # text such as "i <n" is read again after a tag that doesn't end, so quotes count only while little is
+        tag = (_TAG if again <= size else _BARE_TAG).match(html, begin)
+        if not tag or not tag[4]:
+            again += tag.end() - begin if tag else 0
             parts.append(("<", inside["a"] > 0))
             at = begin + 1
             continue
@@ -104,7 +123,11 @@ def blocks(html: str) -> list[Block]:
             if name in _SAME and open_ and open_[-1][0] == name:
                 close(name)
             marks = _marks(name, tag[3])
-            open_.append((name, marks))
-            inside.update(marks)
+            if name == "main":
+                open_.append((name, marks, inside))
+                inside = Counter(marks)
+            else:
+                open_.append((name, marks, None))
+                inside.update(marks)
     flush()
     return found

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sessionlake.llm import cross_parsing, text
 from sessionlake.sources.tables import read_table
@@ -24,7 +25,8 @@ def train_languages(labelled: DataFrame, text_column: str = "text", language_col
 
     Rows are dealt to as many bins by a hash of their text, and each bin gives
     the text with the smallest hash, so copies of one text count once.  Rows
-    without a language or text teach nothing; no labelled row at all is an error.
+    without a language or text teach nothing; a model that learnt from no row
+    finds every text ``und``.
     """
     body = F.col(text_column).cast("string")
     rows = labelled.select(F.col(language_column).cast("string").alias("lang"), body.alias("text"),
@@ -39,20 +41,19 @@ def train_languages(labelled: DataFrame, text_column: str = "text", language_col
     samples: dict[str, list[str]] = {}
     for row in excerpts.orderBy("lang", "hash").collect():
         samples.setdefault(row.lang, []).append(row.excerpt)
-    if not samples:
-        raise ValueError("no labelled text to learn languages from")
     return cross_parsing.LanguageModel({name: "\n".join(parts) for name, parts in samples.items()})
 
 
 def identify_languages(docs: DataFrame, model: cross_parsing.LanguageModel, id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+                       text_column: str = "text", whole_rows: bool = False) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text; with ``whole_rows`` also all of ``row``.
 
     The score is how much fewer bits the phrases of the best language take than
     those of the second.  Null texts and texts without a letter give ``und`` and
     0; of equally good languages the first by name wins, with score 0.
     """
-    chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
+                         *([F.struct("*").alias("row")] if whole_rows else []))
     shared = docs.sparkSession.sparkContext.broadcast(model.parts())
     passes, restore = text.text_passes, cross_parsing.LanguageModel.from_parts
 
@@ -60,11 +61,12 @@ def identify_languages(docs: DataFrame, model: cross_parsing.LanguageModel, id_c
         languages = restore(shared.value)
         for batch, texts in passes(batches):
             names, scores = languages.predict([t.decode() for t in texts])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names), pa.array(scores)],
-                                             ["doc_id", "lang_pred", "score"])
+            given = [n for n in batch.schema.names if n != "text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, given), pa.array(names, pa.string()), pa.array(scores)],
+                                             [*given, "lang_pred", "score"])
 
-    kind = chosen.schema["doc_id"].dataType.simpleString()
-    return chosen.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    given = [f for f in chosen.schema.fields if f.name != "text"]
+    return chosen.mapInArrow(run, StructType([*given, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

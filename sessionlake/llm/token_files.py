@@ -113,7 +113,8 @@ def _writer(definition: str, folder: str, end_id: int, length: int, rows: int):
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                       id_column: str = "doc_id", text_column: str = "text",
-                      sequence_length: int = SEQUENCE_LENGTH, batch_rows: int = BATCH_ROWS) -> DataFrame:
+                      sequence_length: int = SEQUENCE_LENGTH, batch_rows: int = BATCH_ROWS,
+                      order: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text and write the ids under ``folder``, one file for each range of ids.
 
     ``folder`` must be storage that all executors share.  Returns the list of
@@ -121,11 +122,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     Null texts count as empty and still get their end id; equal ids follow the
     order of their texts; a null id comes first.  An empty table gives no file.
     A task that is run again replaces its own file by the same content.
+    ``order`` names columns to sort by instead of the id.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    ordered = chosen.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
+                         *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)])
+    by = [f"_order{i}" for i in range(len(order))] or ["doc_id"]
+    ordered = chosen.repartitionByRange(*by).sortWithinPartitions(*by, "text").select("doc_id", "text")
     files = ordered.mapInArrow(_writer(definition, folder, end_id, sequence_length, batch_rows),
                                "file string, part int, documents long, n_tokens long")
     return cut_lineage(files, "token-files")
@@ -185,10 +189,10 @@ def _rows(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
                                       ["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, order: tuple[str, ...] = ()) -> DataFrame:
     """Write the token files of ``docs`` to a new folder in the shared work folder and describe them by document."""
     folder = new_work_dir(docs.sparkSession, "token-ids")
-    files = write_token_files(docs, folder, tokenizer_file, end_id)
+    files = write_token_files(docs, folder, tokenizer_file, end_id, order=order)
     return read_token_files(files, folder, docs.schema["doc_id"].dataType.simpleString())
 
 

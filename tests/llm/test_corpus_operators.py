@@ -189,6 +189,39 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in got.collect()} == {1: "A & B\n\nOne two.\n\nThree four, five.", 2: "", 3: "", 4: ""}
 
 
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory, prose):
+    """Made-up documents of two languages, a third of them without a language, an id or a source."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    french = ["le chat noir dort sous la vieille maison " + p[:20] for p in prose[:40]]
+    texts = [*prose, *french, None, "", "1 2 3"]
+    rows = [(i if i != 7 else None, t, None if i % 3 == 0 else "fr" if t in french else "xx", "ab"[i % 2])
+            for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, prose[3])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_language_stage_names_languages(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, tables)
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 3
+    assert kept.where("lang IS NULL").count() == 0 and kept.where("doc_id IS NULL").count() == 1
+    assert {r.lang for r in kept.where("text LIKE 'le chat%'").collect()} == {"fr"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, tables).count() == docs.count() - 3
+
+
+def test_token_files_follow_the_order_of_the_mix(spark, tables, tmp_path):
+    if not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")):
+        pytest.skip("TOKENIZER_DIR holds no tokenizer")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("text IS NOT NULL")
+    corpus_pipeline.mix_to_weights(spark, docs, tables).write.parquet(f"{tmp_path}/mixed")
+    mixed = mixing.mix_sources(docs).where("position IS NOT NULL").orderBy("position", "doc_id").collect()
+    written = corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{tmp_path}/mixed"), tables).orderBy("start").collect()
+    assert [r.doc_id for r in written] == [r.doc_id for r in mixed] and None in {r.doc_id for r in written}
+
+
 def test_pipeline_stages_keep_clean_documents(spark):
     tables = os.path.join(data_root(), "odd")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
