@@ -27,15 +27,18 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty, or no letter in them.
+    """Name the language of documents that come without one, and drop those that have none.
 
-    Without any labelled document there is nothing to tell languages by, and
-    all documents that have a letter stay.
+    A document has none if its text is null, empty or without a letter.  Without
+    any labelled document there is nothing to tell languages by: all documents
+    that have a letter stay as they are.
     """
-    if docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+    model = train_languages(docs)
+    if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, train_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == "und"))
+    found = identify_languages(docs, model, whole_rows=True).where(F.col("lang_pred") != "und")
+    named = F.coalesce(F.col("row.lang"), F.col("lang_pred"))
+    return found.select(*[named.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,19 +56,25 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source gives its share of the words.
+    """Repeat or leave out documents so that every source gives its share of the words, in the order of training.
 
-    A document that the mix takes twice comes out as two equal rows.
+    A document that the mix takes twice comes out as two equal rows, each at its
+    own position.  The rows' order is that of the files they are written to.
+    Rows that share an id, or have none, are taken together.
     """
-    taken = mix_sources(docs).where(F.col("position").isNotNull()).groupBy("doc_id") \
-        .agg((F.max("copy") + 1).alias("copies"))
-    repeated = docs.join(taken, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    taken = mix_sources(docs).where(F.col("position").isNotNull()) \
+        .groupBy(F.col("doc_id").alias("_taken"), "copy").agg(F.min("position").alias("_position"))
+    placed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken")))
+    return placed.repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the documents into token files; returns each one's place and checksum there."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Encode the documents into token files, in the order of the files and rows that they are read from.
+
+    Returns each document's place and checksum there.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return encode_documents(docs, tokenizer, order=("_metadata.file_name", "_metadata.row_index"))
 
 
 STAGES = [
