@@ -14,6 +14,8 @@ joined to the texts that hold them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,7 +29,9 @@ from sessionlake.sources.tables import read_table
 #: Factor of each step back to a shorter history.
 BACKOFF = 0.4
 #: Most common words whose counts every task holds, 16 bytes each.
-COMMON_WORDS = 500_000
+COMMON_WORDS = 1_000_000
+#: Turns in which the pairs are joined, so that only a part of them is on disk at a time.
+TURNS = 2
 #: Text whose words or pairs a task counts before it passes them on.
 COUNT_BYTES = 4_000_000
 #: Odd factor that tells the first word of a pair from the second.
@@ -103,17 +107,18 @@ def _with_rare_counts(docs: DataFrame, words: DataFrame, common) -> DataFrame:
     return hashed.join(listed, "text_hash", "left").drop("text_hash")
 
 
-def _exploded(docs: DataFrame, common, total: int, texts_with_words: int) -> DataFrame:
+def _exploded(docs: DataFrame, common, total: int, texts_with_words: int, turn: int) -> DataFrame:
     """What the sum over pairs needs, in rows of ``doc_id``, ``key``, ``own``, ``value`` and ``words``.
 
     For each document one row gives its ``words`` and, as ``value``, its score
     if every pair backs off.  The others give each pair that another document
     may have: how often it is its ``own``, and the ``value`` to take off for each
-    once the logarithm of its count elsewhere is added.
+    once the logarithm of its count elsewhere is added.  Only rows are made
+    whose key falls to this ``turn``.
     """
     passes, plain, word_keys, pair_keys, look_up, mix = \
         text.text_passes, text.plain_words, _word_keys, _pair_keys, _look_up, text.mix
-    back = BACKOFF
+    back, turns = BACKOFF, TURNS
 
     def run(batches):
         for batch, texts in passes(batches):
@@ -142,6 +147,8 @@ def _exploded(docs: DataFrame, common, total: int, texts_with_words: int) -> Dat
                 (np.zeros(len(rows), np.int32), times.astype(np.int32)),
                 (np.bincount(owner, alone, len(rows)).astype(np.float32), value),
                 (words.counts.astype(np.int64), np.zeros(len(once), np.int64)))]
+            due = columns[1] % turns == turn
+            columns = [c[due] for c in columns]
             doc_ids = batch.column("doc_id")
             for at in range(0, len(columns[0]), 100_000):
                 of, *rest = (c[at:at + 100_000] for c in columns)
@@ -170,23 +177,27 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     try:
         with scratch(spark):
             words = cut_lineage(_counted(chosen, pairs=False), "word-counts")
-            total, texts, different = words.agg(F.sum(F.when(F.col("key") != 0, F.col("n"))),
-                                                F.max(F.when(F.col("key") == 0, F.col("n"))), F.count("*")).first()
-            top = words.where("key != 0").orderBy(F.desc("n"), "key").limit(common_words).toArrow()
+            total, texts, repeated = words.agg(F.sum(F.when(F.col("key") != 0, F.col("n"))),
+                                                F.max(F.when(F.col("key") == 0, F.col("n"))),
+                                               F.count_if((F.col("key") != 0) & (F.col("n") > 1))).first()
+            top = words.where("key != 0 AND n > 1").orderBy(F.desc("n"), "key").limit(common_words).toArrow()
             keys = top["key"].to_numpy().view(np.uint64)
             order = np.argsort(keys)
             common = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy()[order]))
-            if different - 1 > common_words:
-                chosen = _with_rare_counts(chosen, words, common)
             pairs = cut_lineage(_counted(chosen, pairs=True).where("n > 1"), "pair-counts")
+            if repeated > common_words:
+                chosen = _with_rare_counts(chosen, words, common)
             elsewhere = F.col("n") - F.col("own")
             known = (F.col("own") > 0) & (elsewhere > 0)
             score = F.when(F.col("own") == 0, F.col("value").cast("double")) \
                 .when(known, F.col("own") * (F.log(elsewhere) - F.col("value")))
-            scored = _exploded(chosen, common, total or 0, texts or 0).join(pairs.hint("shuffle_hash"), "key", "left") \
-                .groupBy("doc_id").agg(F.sum("words").alias("n_words"),
-                                       F.coalesce(F.sum(F.when(known, F.col("own"))), F.lit(0)).alias("n_known_pairs"),
-                                       F.sum(score).alias("score"))
+            sums = [F.sum("words").alias("n_words"), F.sum(F.when(known, F.col("own")).otherwise(0)).alias("n_known_pairs"),
+                    F.sum(score).alias("score")]
+            parts = [cut_lineage(_exploded(chosen, common, total or 0, texts or 0, turn)
+                                 .join(pairs.hint("shuffle_hash"), "key", "left").groupBy("doc_id").agg(*sums), "pair-scores")
+                     for turn in range(TURNS)]
+            scored = reduce(DataFrame.unionByName, parts).groupBy("doc_id") \
+                .agg(*[F.sum(c).alias(c) for c in ("n_words", "n_known_pairs", "score")])
             mean = F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words"))
             return cut_lineage(scored.select("doc_id", "n_words", "n_known_pairs", mean.alias("log_score"),
                                              F.exp(-mean).alias("perplexity")), "backoff-scores", keep=True)

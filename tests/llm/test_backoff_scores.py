@@ -31,7 +31,7 @@ def _plain_score(words, i):
     return known, score / len(words[i])
 
 
-@pytest.mark.parametrize("common_words", [500_000, 20])
+@pytest.mark.parametrize("common_words", [1_000_000, 20])
 def test_scores_equal_plain_counting(spark, common_words):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 4))) for _ in range(60)]
