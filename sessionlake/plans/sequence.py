@@ -10,9 +10,9 @@ A full replication re-merges every winner, but a winner that did not change
 since the previous run merges to the same row.  So after run 0 each run only
 merges the winners of the sessions its day's changes can affect: the
 sessions the changed documents belonged to before the day and after it.
-The collection is rebuilt for the documents of those sessions only (semi
-joins on small key sets ahead of the change application), which gives the
-same replica as a full run at the cost of the changed part.  A day without
+The collection is rebuilt for the documents of those sessions only, which
+are picked out where the tables are read.  This gives the same replica as a
+full run, and shuffles and writes only the changed part.  A day without
 changes is skipped for the same reason.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlake.operators.changes import apply_document_changes
+from sessionlake.operators.few_keys import rows_with_keys
 from sessionlake.plans.replication import loadable, merge_batch, prepared_winners, replicate
 from sessionlake.runtime import Files, cut_lineage, scratch
 from sessionlake.sources.commit import version
@@ -40,9 +41,8 @@ def _before(changes: DataFrame, day: dt.date) -> DataFrame:
 
 def affected_sessions(docs: DataFrame, changes: DataFrame, day: dt.date) -> DataFrame:
     """Session keys whose winner the changes stamped on ``day`` can alter."""
-    ids = changes.where(F.to_date("op_time") == F.lit(day)).select(F.col("doc_id").alias("_id")).distinct()
-    own_docs = docs.join(ids, "_id", "left_semi")
-    own_changes = changes.join(ids.withColumnRenamed("_id", "doc_id"), "doc_id", "left_semi")
+    ids = cut_lineage(changes.where(F.to_date("op_time") == F.lit(day)).select(F.col("doc_id").alias("_id")).distinct(), "ids")
+    own_docs, own_changes = _of_documents(docs, changes, ids)
     before = apply_document_changes(own_docs, _before(own_changes, day - dt.timedelta(days=1)))
     after = apply_document_changes(own_docs, _before(own_changes, day))
     return (
@@ -51,6 +51,11 @@ def affected_sessions(docs: DataFrame, changes: DataFrame, day: dt.date) -> Data
     )
 
 
+def _of_documents(docs: DataFrame, changes: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents, and their changes, whose ``_id`` is in the stored table ``ids``."""
+    return rows_with_keys(docs, ids, "_id"), rows_with_keys(changes, ids.withColumnRenamed("_id", "doc_id"), "doc_id")
+
+
 RUN_LOG_SCHEMA = "run int, run_date date, partition_month string, rows_added bigint, rows_changed bigint"
 
 
@@ -107,16 +112,9 @@ def replay_daily_runs(spark: SparkSession, docs: DataFrame, changes: DataFrame,
             scope = cut_lineage(affected_sessions(docs, changes, day), "affected")
             upto = _before(changes, day)
             # Only documents that some version up to this day placed in an affected session can be there now.
-            ids = (
-                docs.select("_id", "session_id")
-                .unionByName(upto.select(F.col("doc_id").alias("_id"), "session_id"))
-                .join(scope, "session_id", "left_semi")
-                .select("_id").distinct()
-            )
-            collection = apply_document_changes(
-                docs.join(ids, "_id", "left_semi"),
-                upto.join(ids.withColumnRenamed("_id", "doc_id"), "doc_id", "left_semi"),
-            )
+            placed = docs.select("_id", "session_id").unionByName(upto.select(F.col("doc_id").alias("_id"), "session_id"))
+            ids = cut_lineage(rows_with_keys(placed, scope, "session_id").select("_id").distinct(), "ids")
+            collection = apply_document_changes(*_of_documents(docs, upto, ids))
             winners = prepared_winners(collection.join(scope, "session_id", "left_semi"))
             written = [r.asDict() for r in merge_batch(spark, loadable(winners), replica_path)]
         mark(label, (day - active[0]).days + 1, day, written)
