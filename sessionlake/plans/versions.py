@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlake.operators.merge import KEYS, value_hash
+from sessionlake.runtime import cut_lineage
 from sessionlake.schemas import REPLICA_COLUMNS
-from sessionlake.sources.replica import month_folders, scan_replica
+from sessionlake.sources.replica import empty_replica, month_folders, scan_replica
 
 ROW = [*KEYS, "id"]
 
@@ -44,8 +45,13 @@ def changed_rows(older: DataFrame, newer: DataFrame) -> DataFrame:
 def version_changes(spark: SparkSession, path: str, older: int, newer: int) -> DataFrame:
     """Rows that the replica at ``path`` gained or changed from version ``older`` to ``newer``.
 
-    Months whose files are the same in both versions are not read.
+    Only sessions that have rows in files new since ``older`` are compared: every
+    other row of ``newer`` lies in a file that ``older`` has too.
     """
     before, after = month_folders(spark, path, older), month_folders(spark, path, newer)
+    new = [p for m, folders in after.items() for p in folders if p not in before.get(m, [])]
+    if not new:
+        return changed_rows(empty_replica(spark), empty_replica(spark))
     months = [m for m, folders in after.items() if before.get(m) != folders]
-    return changed_rows(scan_replica(spark, path, months, older), scan_replica(spark, path, months, newer))
+    sessions = cut_lineage(spark.read.schema("session_id string").parquet(*new).distinct(), "sessions", keep=True)
+    return changed_rows(scan_replica(spark, path, months, older, sessions), scan_replica(spark, path, months, newer, sessions))
