@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from sessionlake.llm import backoff_scores
 from sessionlake.llm.backoff_scores import score_documents
 
 
@@ -59,3 +61,31 @@ def test_nonsense_scores_worst(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert score_documents(docs).orderBy("log_score").first().doc_id == 80
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def test_blocks_of_documents_get_the_counts_of_all(spark, monkeypatch):
+    """Many small blocks and ranges of keys, with pairs more common than a byte can count, change no score."""
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("a b c d e f g".split(), k=40)) + f" only{i}")
+                                  for i in range(500)], "doc_id long, text string")
+    whole = {r.doc_id: r for r in score_documents(docs).collect()}
+    monkeypatch.setattr(backoff_scores, "BLOCK_WORDS", 1000)
+    monkeypatch.setattr(backoff_scores, "RANGE_WORDS", 3000)
+    parts = score_documents(docs, common_words=3).collect()
+    assert len(parts) == len(whole) == 500
+    for r in parts:
+        assert r.n_known_pairs == whole[r.doc_id].n_known_pairs > 0
+        assert r.log_score == pytest.approx(whole[r.doc_id].log_score, rel=1e-12)
+
+
+def test_pairs_reach_disk_in_few_bytes(spark):
+    """What a block gives and gets back takes little more than the eight bytes of each different pair's key."""
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(300)}" for _ in range(400))) for i in range(50)],
+                                 "doc_id long, text string").selectExpr("*", "doc_id % 2 AS block")
+    none = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    sums = backoff_scores._key_sums(docs, none, 3).collect()
+    texts = [(r.block, r.text.split()) for r in docs.collect()]
+    different = [len({p for b, t in texts if b == k for p in zip([None, *t], t)} | {w for b, t in texts if b == k for w in t})
+                 for k in (0, 1)]
+    assert len(sums) == 6 and sum(len(r.n) for r in sums) <= 2 * sum(different)
